@@ -8,14 +8,25 @@ and write under the session's checkpoint folder.
 
 from __future__ import annotations
 
+import hashlib
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from stridecast import schemas
 from stridecast.plans import catalog as cat
+from stridecast.plans import checks
+from stridecast.plans import merchandising as merch
+from stridecast.plans import metrics as mx
 from stridecast.plans import product_profile as pp
 from stridecast.plans import user_profile as up
 from stridecast.plans.orders import product_orders as _product_orders
 from stridecast.plans.orders import user_orders as _user_orders
-from stridecast.sources.logs import read_table
+from stridecast.session import checkpoint_root, state_folder
+from stridecast.sources import sinks
+from stridecast.sources.logs import read_table, stream_table, table_path, tail_scan
+from stridecast.streaming import landing
 
 
 def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -125,3 +136,152 @@ def promotion_candidates(spark: SparkSession, root: str) -> DataFrame:
 def top_product_prices(spark: SparkSession, root: str) -> DataFrame:
     """The ten live products with the highest effective price."""
     return cat.top_product_prices(live_product_profile(spark, root))
+
+
+# --- snapshots and publishing ----------------------------------------------
+
+def compact_inventory_changelog(spark: SparkSession, root: str) -> DataFrame:
+    """Latest inventory snapshot per product, written to a new snapshot folder.
+
+    The snapshot id is the input's offset fingerprint, so compacting the same
+    log again finds its snapshot already written and reads it instead of
+    overwriting anything.
+    """
+    log = _t(spark, root, "inventory_updates")
+    compacted = pp.latest_inventory(log)
+    marks = sinks.offsets_fingerprint(log).first()["fingerprint"]
+    snap_id = hashlib.sha256(f"{table_path(root, 'inventory_updates')}|{marks}".encode()).hexdigest()[:16]
+    folder = f"{state_folder(spark, 'inventory_snapshots')}/snapshot={snap_id}"
+    try:
+        sinks.write_snapshot(compacted, state_folder(spark, "inventory_snapshots"), snap_id)
+    except AnalysisException:
+        pass  # the same input was compacted before; its snapshot stands
+    return spark.read.schema(schemas.INVENTORY_UPDATES).parquet(folder)
+
+
+def merchandising_report(spark: SparkSession, root: str) -> DataFrame:
+    """Render the promotion report and append it to the published recommendation log."""
+    report = merch.merchandising_report(cat.promotion_candidates(product_catalog(spark, root)))
+    return publish(spark, report)
+
+
+def publish(spark: SparkSession, recs: DataFrame) -> DataFrame:
+    """Append recommendation rows to the published log and return exactly what was written.
+
+    The rows are materialised once in the checkpoint folder, so the clock and
+    run id written are the ones returned; each run gets its own batch folder.
+    """
+    checkpoint_root(spark)
+    rows = recs.select(*schemas.RECOMMENDATION.fieldNames()).checkpoint(eager=True)
+    run = rows.agg(F.min("run_id").alias("run")).first()["run"] or "empty"
+    sinks.write_batch(rows, state_folder(spark, "recommendations"), run)
+    return rows
+
+
+# --- monitoring -------------------------------------------------------------
+
+def user_kpis(spark: SparkSession, root: str) -> DataFrame:
+    return mx.user_kpis(live_user_profile(spark, root))
+
+
+def product_kpis(spark: SparkSession, root: str) -> DataFrame:
+    return mx.product_kpis(live_product_profile(spark, root))
+
+
+def users_by_price_sensitivity(spark: SparkSession, root: str) -> DataFrame:
+    return mx.users_by_price_sensitivity(live_user_profile(spark, root))
+
+
+def users_by_active_category(spark: SparkSession, root: str) -> DataFrame:
+    return mx.users_by_active_category(live_user_profile(spark, root))
+
+
+def recommendations_by_agent(spark: SparkSession, root: str) -> DataFrame:
+    return mx.recommendations_by_agent(_t(spark, root, "recommendation_log"))
+
+
+def recommendations_total(spark: SparkSession, root: str) -> DataFrame:
+    return mx.recommendations_total(_t(spark, root, "recommendation_log"))
+
+
+def user_context_table(spark: SparkSession, root: str) -> DataFrame:
+    return mx.user_context_table(live_user_profile(spark, root))
+
+
+def product_context_table(spark: SparkSession, root: str) -> DataFrame:
+    return mx.product_context_table(live_product_profile(spark, root))
+
+
+def metrics_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    return mx.metrics_snapshot(live_user_profile(spark, root), live_product_profile(spark, root),
+                               _t(spark, root, "recommendation_log"))
+
+
+# --- data checks ------------------------------------------------------------
+
+LOGS = ("clickstream", "cart_updates", "inventory_updates", "product_metadata", "recommendation_log")
+
+
+def topic_volume(spark: SparkSession, root: str) -> DataFrame:
+    return checks.topic_volume({name: _t(spark, root, name) for name in LOGS})
+
+
+def profile_shape_check(spark: SparkSession, root: str) -> DataFrame:
+    return checks.profile_shape_check(live_user_profile(spark, root), live_product_profile(spark, root))
+
+
+def tail_scan_cart_updates(spark: SparkSession, root: str) -> DataFrame:
+    """The 20,000 newest records of every cart log partition."""
+    return tail_scan(_t(spark, root, "cart_updates"), 20000)
+
+
+# --- landing raw messages ---------------------------------------------------
+
+def land_inbound(spark: SparkSession, root: str) -> str:
+    """Land the inbound message batch under ``root`` once; returns the landing folder.
+
+    The landing stream keeps its checkpoint beside its outputs, so calling
+    this again (or after a crash) resumes from the last committed offsets and
+    lands nothing twice.
+    """
+    source = table_path(root, "inbound_messages")
+    out = state_folder(spark, "landing-" + hashlib.sha256(source.encode()).hexdigest()[:16])
+    stream = stream_table(spark, root, "inbound_messages")
+    query = landing.start_landing(stream, out, f"{out}/_checkpoint")
+    query.awaitTermination()
+    return out
+
+
+def land_inbound_batch(spark: SparkSession, root: str) -> DataFrame:
+    """Decode, quarantine and land the inbound batch; per-topic counts."""
+    out = land_inbound(spark, root)
+    return landing.landing_report(_t(spark, root, "inbound_messages"), spark, out)
+
+
+def _ingest(spark: SparkSession, root: str, table: str) -> DataFrame:
+    return landing.landed(spark, land_inbound(spark, root), table)
+
+
+def ingest_clickstream(spark: SparkSession, root: str) -> DataFrame:
+    """Decoded clickstream messages appended to the landed click log."""
+    return _ingest(spark, root, "clickstream")
+
+
+def ingest_cart_updates(spark: SparkSession, root: str) -> DataFrame:
+    """Decoded cart messages appended to the landed cart log."""
+    return _ingest(spark, root, "cart_updates")
+
+
+def ingest_inventory_updates(spark: SparkSession, root: str) -> DataFrame:
+    """Decoded inventory messages appended to the landed inventory log."""
+    return _ingest(spark, root, "inventory_updates")
+
+
+def ingest_product_metadata(spark: SparkSession, root: str) -> DataFrame:
+    """Decoded metadata messages appended to the landed metadata log."""
+    return _ingest(spark, root, "product_metadata")
+
+
+def quarantine_bad_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Every undecodable message of the inbound batch with its reason."""
+    return landing.quarantined(spark, land_inbound(spark, root))

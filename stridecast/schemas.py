@@ -58,6 +58,11 @@ TABLES: dict[str, T.StructType] = {
     "inbound_messages": INBOUND_MESSAGES,
 }
 
+QUARANTINE = _struct(
+    ("topic", _S), ("log_partition", _I), ("log_offset", _L), ("msg_key", _S), ("msg_value", _S),
+    ("reason", _S),
+)
+
 # Source topic name -> (landed table, payload fields, key field that must be present).
 TOPICS: dict[str, tuple[str, tuple, str | None]] = {
     "clickstream": ("clickstream", CLICKSTREAM_FIELDS, None),

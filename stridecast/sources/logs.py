@@ -23,11 +23,13 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, root: str, name: str, max_files: int | None = None) -> DataFrame:
-    """The same table as a file stream (new files are new micro-batches)."""
-    reader = spark.readStream.schema(schemas.TABLES[name])
+    """The same table as a file stream: every new ``<name>*.parquet`` file under
+    ``root`` is new input (a landed batch file or a table folder's part files)."""
+    reader = (spark.readStream.schema(schemas.TABLES[name])
+              .option("pathGlobFilter", f"{name}*.parquet"))
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(table_path(root, name))
+    return reader.parquet(root)
 
 
 def tail_scan(log: DataFrame, lookback: int = 20000) -> DataFrame:
