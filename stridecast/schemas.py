@@ -7,10 +7,14 @@ from pyspark.sql import types as T
 _S, _L, _I, _D, _B = T.StringType(), T.LongType(), T.IntegerType(), T.DoubleType(), T.BooleanType()
 
 
-def _struct(*fields: tuple[str, T.DataType]) -> T.StructType:
+def struct_of(*fields: tuple[str, T.DataType]) -> T.StructType:
+    """A schema of nullable fields."""
     return T.StructType([T.StructField(n, t, True) for n, t in fields])
 
 
+_struct = struct_of
+
+
 LOG_POSITION = (("log_partition", _I), ("log_offset", _L))
 
 # Payload fields of each source topic, in declared order.
@@ -63,6 +67,16 @@ QUARANTINE = _struct(
     ("reason", _S),
 )
 
+ORDER_STATS = _struct(
+    ("userid", _L), ("total_orders", _L), ("total_purchases", _L),
+    ("total_returns", _L), ("avg_order_price", _D), ("price_sensitivity", _S))
+PRODUCT_ORDERS = _struct(("productid", _S), ("total_orders", _L))
+INTENT_WINDOW = _struct(
+    ("userid", _L), ("window_start", T.TimestampType()),
+    ("window_end", T.TimestampType()), ("recent_page_views", _L),
+    ("recent_searches", _L), ("recent_cart_adds", _L),
+    ("active_interest_category", _S), ("active_interest_events", _L))
+
 # Source topic name -> (landed table, payload fields, key field that must be present).
 TOPICS: dict[str, tuple[str, tuple, str | None]] = {
     "clickstream": ("clickstream", CLICKSTREAM_FIELDS, None),

@@ -63,3 +63,12 @@ def offsets_fingerprint(log: DataFrame) -> DataFrame:
     """
     marks = log.groupBy("log_partition").agg(F.max("log_offset").alias("hi"), F.count(F.lit(1)).alias("n"))
     return marks.agg(F.lower(F.hex(F.bit_xor(F.xxhash64("log_partition", "hi", "n")))).alias("fingerprint"))
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a readable Parquet dataset exists at ``path``."""
+    try:
+        spark.read.parquet(path).schema
+        return True
+    except AnalysisException:
+        return False
