@@ -50,7 +50,7 @@ def ordered_stream(spark: SparkSession, folder: str, schema) -> DataFrame:
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(folder)
 
 
-def staged_once(spark: SparkSession, build, order_col: str, folder: str) -> str:
+def staged_once(spark: SparkSession, build, order_col: str, folder: str, chunks: int | None = None) -> str:
     """Stage ``build()`` in order under ``folder`` once and return the staged folder.
 
     Each attempt writes to its own folder and a small marker dataset names the
@@ -64,6 +64,6 @@ def staged_once(spark: SparkSession, build, order_col: str, folder: str) -> str:
     except Exception:
         pass
     target = f"{folder}/staged-{uuid.uuid4().hex[:12]}"
-    stage_in_order(build(), order_col, target)
+    stage_in_order(build(), order_col, target, chunks)
     spark.createDataFrame([(target,)], "path string").coalesce(1).write.mode("overwrite").parquet(marker)
     return target

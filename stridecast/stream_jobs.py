@@ -23,6 +23,10 @@ from stridecast.sources.logs import read_table, stream_table
 from stridecast.streaming import feeds, profiles
 
 
+# Micro-batches the click log is replayed in when lateness matters.
+ARRIVAL_CHUNKS = 16
+
+
 def _folder(spark: SparkSession, root: str, job: str) -> str:
     return state_folder(spark, f"{job}-" + hashlib.sha256(root.rstrip("/").encode()).hexdigest()[:16])
 
@@ -88,7 +92,8 @@ def late_click_windows(spark: SparkSession, root: str) -> DataFrame:
     as a live stream would drop them.
     """
     folder = _folder(spark, root, "late-windows")
-    staged = replay.staged_once(spark, lambda: read_table(spark, root, "clickstream"), "log_offset", folder)
+    staged = replay.staged_once(spark, lambda: read_table(spark, root, "clickstream"), "log_offset", folder,
+                                chunks=ARRIVAL_CHUNKS)
     stream = replay.ordered_stream(spark, staged, schemas.CLICKSTREAM)
     _wait(profiles.start_intent_windows(stream, folder))
     return profiles.read_intent_windows(spark, folder).drop(sinks.BATCH_COLUMN)
