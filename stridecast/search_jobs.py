@@ -16,7 +16,7 @@ from stridecast.plans import merchandising as merch
 from stridecast.plans import recommend as rec
 from stridecast.plans import search
 from stridecast.plans.catalog import promotion_candidates
-from stridecast.session import state_folder
+from stridecast.session import materialize, state_folder
 from stridecast.sources.logs import read_table, table_path
 
 
@@ -69,10 +69,10 @@ def embed_text(spark: SparkSession, root: str) -> DataFrame:
 def _user_queries(spark: SparkSession, root: str, with_category: bool) -> tuple[DataFrame, DataFrame]:
     """(users with a query id, distinct queries). Identical queries are searched once."""
     profiles = jobs.live_user_profile(spark, root)
-    users = rec.user_search_query(profiles).join(
-        profiles.select("userid", F.col("active_interest_category").alias("category")), "userid")
+    users = profiles.select("userid", rec.search_query().alias("search_query"),
+                            F.col("active_interest_category").alias("category"))
     parts = ["search_query", "category"] if with_category else ["search_query"]
-    users = users.withColumn("query_id", F.sha2(F.concat_ws("\u0001", *parts), 256))
+    users = materialize(users.withColumn("query_id", F.sha2(F.concat_ws("\u0001", *parts), 256)))
     queries = (users.select("query_id", F.col("search_query").alias("query"), "category")
                .dropDuplicates(["query_id"]))
     return users, queries

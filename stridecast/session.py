@@ -60,3 +60,14 @@ def state_folder(spark: SparkSession, name: str) -> str:
     """A named folder under the checkpoint root for tables and stream state."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/{name}"
+
+
+def materialize(df):
+    """Compute ``df`` once into the shared checkpoint folder and continue from there.
+
+    Used where one intermediate result feeds several branches of a job, so
+    its (possibly long) lineage is not recomputed per branch; being written
+    to the shared folder, it also survives the loss of an executor.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
