@@ -23,7 +23,7 @@ from stridecast.plans import product_profile as pp
 from stridecast.plans import user_profile as up
 from stridecast.plans.orders import product_orders as _product_orders
 from stridecast.plans.orders import user_orders as _user_orders
-from stridecast.session import checkpoint_root, state_folder
+from stridecast.session import checkpoint_root, materialize, state_folder
 from stridecast.sources import sinks
 from stridecast.sources.logs import read_table, stream_table, table_path, tail_scan
 from stridecast.streaming import landing
@@ -174,7 +174,7 @@ def publish(spark: SparkSession, recs: DataFrame) -> DataFrame:
     checkpoint_root(spark)
     rows = recs.select(*schemas.RECOMMENDATION.fieldNames()).checkpoint(eager=True)
     run = rows.agg(F.min("run_id").alias("run")).first()["run"] or "empty"
-    sinks.write_batch(rows, state_folder(spark, "recommendations"), run)
+    sinks.write_batch(rows, state_folder(spark, "recommendations"), int(hashlib.sha256(run.encode()).hexdigest()[:15], 16))
     return rows
 
 
@@ -213,7 +213,9 @@ def product_context_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def metrics_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    return mx.metrics_snapshot(live_user_profile(spark, root), live_product_profile(spark, root),
+    """Every gauge; both profiles feed many gauges, so each is computed once."""
+    return mx.metrics_snapshot(materialize(live_user_profile(spark, root)),
+                               materialize(live_product_profile(spark, root)),
                                _t(spark, root, "recommendation_log"))
 
 

@@ -17,6 +17,7 @@ from stridecast.plans import recommend as rec
 from stridecast.plans import search
 from stridecast.plans.catalog import promotion_candidates
 from stridecast.session import materialize, state_folder
+from stridecast.sources import sinks
 from stridecast.sources.logs import read_table, table_path
 
 
@@ -36,14 +37,14 @@ def _index(spark: SparkSession, root: str) -> DataFrame:
 def build_product_index(spark: SparkSession, root: str) -> DataFrame:
     """Rebuild the search index from the latest rows and write it as a new table version.
 
-    Each build of a given input goes to its own folder, so a reader of the
-    previous index is never disturbed; the returned frame reads the new one.
+    Each build is a new committed attempt of the index table, so a reader of
+    the previous index is never disturbed; the returned frame reads the new one.
     """
     index = _index(spark, root)
     build = hashlib.sha256(table_path(root, "product_metadata").encode()).hexdigest()[:16]
-    folder = f"{state_folder(spark, 'product_index')}/build={build}"
-    index.write.mode("overwrite").parquet(folder)
-    return spark.read.parquet(folder)
+    table = state_folder(spark, f"product_index-{build}")
+    sinks.write_batch(index, table, 0)
+    return sinks.read_batches(spark, table, index.schema).drop(sinks.BATCH_COLUMN)
 
 
 def index_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -153,7 +154,7 @@ def publish_recommendations(spark: SparkSession, root: str) -> DataFrame:
     """
     recs = _t(spark, root, "recommendation_log")
     folder = state_folder(spark, "published-" + hashlib.sha256(root.encode()).hexdigest()[:16])
-    recs.write.mode("overwrite").partitionBy("log_partition").parquet(folder)
-    published = spark.read.schema(recs.schema).parquet(folder)
-    return latest_per_key(published, ["log_partition", "log_offset"], order=("log_offset",)) \
+    sinks.write_batch(recs, folder, 0)
+    published = sinks.read_batches(spark, folder, recs.schema)
+    return latest_per_key(published, ["log_partition", "log_offset"], order=("batch_id", "log_offset")) \
         .select("run_id", "userid", "agent_type", "recommendation", "timestamp", "log_partition", "log_offset")

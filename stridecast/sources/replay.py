@@ -12,8 +12,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 ROWS_PER_CHUNK = 50_000
+MARKER = T.StructType([T.StructField("path", T.StringType(), True)])
 
 
 def stage_in_order(df: DataFrame, order_col: str, folder: str, chunks: int | None = None) -> int:
@@ -56,14 +58,13 @@ def staged_once(spark: SparkSession, build, order_col: str, folder: str, chunks:
     Each attempt writes to its own folder and a small marker dataset names the
     completed one, so an attempt that died half-way is never read or appended to.
     """
-    import uuid
+    from stridecast.sources import sinks
 
     marker = f"{folder}/staged_marker"
-    try:
-        return spark.read.parquet(marker).first()["path"]
-    except Exception:
-        pass
-    target = f"{folder}/staged-{uuid.uuid4().hex[:12]}"
+    found = sinks.read_batches(spark, marker, MARKER).first()
+    if found is not None:
+        return found["path"]
+    target = f"{folder}/staged-{sinks.new_attempt()}"
     stage_in_order(build(), order_col, target, chunks)
-    spark.createDataFrame([(target,)], "path string").coalesce(1).write.mode("overwrite").parquet(marker)
+    sinks.write_batch(spark.createDataFrame([(target,)], MARKER), marker, 0)
     return target

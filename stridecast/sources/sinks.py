@@ -1,15 +1,20 @@
 """Idempotent writers for append-only logs and keyed tables on plain Parquet.
 
-Without a table format, idempotence comes from addressing: every write lands
-in its own ``batch_id=<id>`` folder and replaces that folder only, so a
-replayed batch rewrites the same rows instead of adding them twice. A keyed
-table is such a batch log read through a latest-per-key reduction; compaction
-writes the reduced rows to a new snapshot folder and never touches the folder
-being read.
+Without a table format, idempotence comes from addressing. Every write of a
+batch lands in a new ``batch_id=<id>/attempt=<time-id>`` folder and is then
+committed by a small marker under ``_commits``; readers take, per batch, only
+the newest committed attempt. A batch replayed after a failure therefore
+supersedes its earlier attempt instead of adding rows twice, a half-written
+attempt is never read, and nothing is ever deleted or overwritten. A keyed
+table is such a batch log read through a latest-per-key reduction;
+compaction writes the reduced rows to a new snapshot folder.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,22 +23,48 @@ from pyspark.sql import types as T
 from stridecast.operators.changelog import latest_per_key
 
 BATCH_COLUMN = "batch_id"
+ATTEMPT_COLUMN = "attempt"
+COMMITS = "_commits"
+_COMMIT_SCHEMA = "b string, a string"
+
+
+def new_attempt() -> str:
+    """A name that sorts after every earlier attempt: nanosecond clock plus a random tag."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
 def write_batch(df: DataFrame, table_path: str, batch_id: int | str) -> str:
-    """Replace the folder of one batch with ``df``; returns that folder."""
-    folder = f"{table_path.rstrip('/')}/{BATCH_COLUMN}={batch_id}"
-    df.write.mode("overwrite").parquet(folder)
+    """Write one attempt of a batch and commit it; returns the attempt folder."""
+    base = table_path.rstrip("/")
+    attempt = new_attempt()
+    folder = f"{base}/{BATCH_COLUMN}={batch_id}/{ATTEMPT_COLUMN}={attempt}"
+    df.write.mode("errorifexists").parquet(folder)
+    marker = df.sparkSession.createDataFrame([(str(batch_id), attempt)], _COMMIT_SCHEMA)
+    marker.coalesce(1).write.mode("errorifexists").parquet(f"{base}/{COMMITS}/{ATTEMPT_COLUMN}={attempt}")
     return folder
 
 
+def _committed(spark: SparkSession, base: str) -> DataFrame:
+    try:
+        commits = spark.read.schema(f"{_COMMIT_SCHEMA}, {ATTEMPT_COLUMN} string").parquet(f"{base}/{COMMITS}")
+    except AnalysisException:
+        return spark.createDataFrame([], _COMMIT_SCHEMA)
+    return commits.groupBy("b").agg(F.max("a").alias("a"))
+
+
 def read_batches(spark: SparkSession, table_path: str, schema: T.StructType) -> DataFrame:
-    """All batches of a table with their ``batch_id``; empty when nothing was written yet."""
-    full = T.StructType(list(schema.fields) + [T.StructField(BATCH_COLUMN, T.LongType(), True)])
+    """All committed batches of a table with their ``batch_id``; empty before the first commit."""
+    base = table_path.rstrip("/")
+    full = T.StructType(list(schema.fields) + [T.StructField(BATCH_COLUMN, T.LongType(), True),
+                                               T.StructField(ATTEMPT_COLUMN, T.StringType(), True)])
     try:
-        return spark.read.schema(full).parquet(table_path)
+        rows = spark.read.schema(full).parquet(base)
     except AnalysisException:
-        return spark.createDataFrame([], full)
+        return spark.createDataFrame([], T.StructType(list(full.fields)[:-1]))
+    latest = _committed(spark, base)
+    kept = rows.join(latest, (rows[BATCH_COLUMN].cast("string") == latest["b"]) & (rows[ATTEMPT_COLUMN] == latest["a"]),
+                     "left_semi")
+    return kept.drop(ATTEMPT_COLUMN)
 
 
 def read_keyed(spark: SparkSession, table_path: str, schema: T.StructType, key: str,
