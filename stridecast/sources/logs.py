@@ -32,18 +32,36 @@ def stream_table(spark: SparkSession, root: str, name: str, max_files: int | Non
     return reader.parquet(root)
 
 
-def tail_scan(log: DataFrame, lookback: int = 20000) -> DataFrame:
-    """The ``lookback`` most recent records of every log partition.
+def tail_scan(log: DataFrame, lookback: int = 20000, buckets: int = 4096) -> DataFrame:
+    """The ``lookback`` most recent records of every log partition, rows unchanged.
 
-    Offsets have gaps, so the tail is counted in rows. The rank is taken per
-    partition of the log (four partitions here, thousands on a large topic);
-    the window keeps only ``lookback`` rows per log partition in its top-k
-    buffer, so no log partition is ever held whole.
+    Offsets have gaps, so the tail is counted in rows, exactly. Ranking a whole
+    log partition in one task does not scale, so the cut-off is found with
+    aggregates: offsets are bucketed into ``buckets`` equal ranges per log
+    partition, bucket counts are summed from the top, every row above the
+    bucket where the running count reaches ``lookback`` is kept, and only that
+    one boundary bucket is ranked row by row.
     """
+    pos = log.select("log_partition", "log_offset")
+    span = pos.groupBy("log_partition").agg(F.min("log_offset").alias("_lo"), F.max("log_offset").alias("_hi"))
+    width = F.greatest(F.lit(1.0), (F.col("_hi") - F.col("_lo") + 1) / F.lit(float(buckets)))
+    bucket = F.least(F.lit(buckets - 1), F.floor((F.col("log_offset") - F.col("_lo")) / width)).cast("int")
+    counts = (pos.join(span, "log_partition").withColumn("_b", bucket)
+              .groupBy("log_partition", "_b").agg(F.count(F.lit(1)).alias("_n")))
+    from_top = Window.partitionBy("log_partition").orderBy(F.col("_b").desc())
+    counts = counts.withColumn("_above", F.sum("_n").over(from_top) - F.col("_n"))
+    # The lowest bucket still needed, and how many rows lie above it.
+    edge = (counts.where(F.col("_above") < lookback).groupBy("log_partition")
+            .agg(F.min(F.struct("_b", "_above")).alias("_e"))
+            .select("log_partition", F.col("_e._b").alias("_edge"), F.col("_e._above").alias("_kept")))
+    rows = log.join(span, "log_partition").withColumn("_b", bucket).join(edge, "log_partition")
+    above = rows.where(F.col("_b") > F.col("_edge"))
     order = Window.partitionBy("log_partition").orderBy(F.col("log_offset").desc())
-    return (log.withColumn("_tail_rank", F.row_number().over(order))
-               .where(F.col("_tail_rank") <= lookback)
-               .drop("_tail_rank"))
+    boundary = (rows.where(F.col("_b") == F.col("_edge"))
+                .withColumn("_r", F.row_number().over(order))
+                .where(F.col("_r") <= F.lit(lookback) - F.col("_kept")))
+    cols = log.columns
+    return above.select(*cols).unionByName(boundary.select(*cols))
 
 
 def replay_scan(log: DataFrame, key: str = "productid") -> DataFrame:

@@ -45,3 +45,11 @@ def test_compaction_twice_writes_one_snapshot(spark, sf0001):
     first = jobs.compact_inventory_changelog(spark, sf0001).count()
     again = jobs.compact_inventory_changelog(spark, sf0001).count()
     assert first == again > 0
+
+
+@pytest.mark.parametrize("lookback,buckets", [(137, 4096), (500, 7), (1, 3)])
+def test_tail_scan_counts_rows_not_offsets(spark, sf001, lookback, buckets):
+    from stridecast.sources.logs import read_table, tail_scan
+    got = tail_scan(read_table(spark, sf001, "clickstream"), lookback, buckets)
+    assert_same(got, sf001, sql.TAIL_SCAN_CART_UPDATES_SQL.replace("cart_updates", "clickstream")
+                .replace("<= 20000", f"<= {lookback}"))
