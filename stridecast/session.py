@@ -57,8 +57,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def state_folder(spark: SparkSession, name: str) -> str:
-    """A named folder under the checkpoint root for tables and stream state."""
-    root = checkpoint_root(spark).rstrip("/")
+    """A named folder for tables and stream state that outlives the application.
+
+    Spark checkpoints RDDs into a fresh per-application subfolder of
+    ``spark.checkpoint.dir``; stream state and keyed tables must instead be
+    found again by a restarted driver, so they sit directly under the
+    configured folder. Only a local session without the setting falls back
+    to its private checkpoint folder.
+    """
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    root = (configured or checkpoint_root(spark)).rstrip("/")
+    checkpoint_root(spark)
     return f"{root}/{name}"
 
 

@@ -48,3 +48,35 @@ def test_late_clicks_are_dropped_not_double_counted(spark, sf0001):
     b = {(r.userid, r.window_end): (r.recent_searches, r.recent_cart_adds) for r in batch.collect()}
     assert s and set(s) <= set(b)
     assert all(s[k][0] <= b[k][0] and s[k][1] <= b[k][1] for k in s)
+
+
+RESTART_SCRIPT = """
+import sys
+from stridecast.session import build_session
+from stridecast import stream_jobs
+spark = build_session("local[2]", 4, extra={"spark.checkpoint.dir": sys.argv[2]})
+print("ROWS", stream_jobs.stream_order_stats(spark, sys.argv[1]).count())
+spark.stop()
+"""
+
+
+def test_restarted_application_resumes_stream_state(sf0001, tmp_path):
+    """A second application with the same checkpoint folder finds the stream's offsets."""
+    import glob
+    import subprocess
+    import sys
+    from pathlib import Path
+
+    repo = str(Path(__file__).resolve().parents[1])
+    ckpt = str(tmp_path / "shared")
+    runs = []
+    for _ in range(2):
+        out = subprocess.run([sys.executable, "-c", RESTART_SCRIPT, sf0001, ckpt], cwd=repo,
+                             capture_output=True, text=True, timeout=600, check=True)
+        runs.append([line for line in out.stdout.splitlines() if line.startswith("ROWS")])
+        offsets = sorted(glob.glob(f"{ckpt}/order-stats-*/**/offsets/[0-9]*", recursive=True))
+    assert runs[0] == runs[1] and runs[0]
+    # One state folder directly under the configured folder, and the second
+    # application planned no new micro-batch over the unchanged input.
+    assert len(glob.glob(f"{ckpt}/order-stats-*")) == 1
+    assert offsets and all(Path(p).name == "0" for p in offsets)
