@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stridecast import schemas
+from stridecast.session import materialize
 
 
 def table_path(root: str, name: str) -> str:
@@ -37,10 +38,13 @@ def tail_scan(log: DataFrame, lookback: int = 20000, buckets: int = 4096) -> Dat
 
     Offsets have gaps, so the tail is counted in rows, exactly. Ranking a whole
     log partition in one task does not scale, so the cut-off is found with
-    aggregates: offsets are bucketed into ``buckets`` equal ranges per log
-    partition, bucket counts are summed from the top, every row above the
-    bucket where the running count reaches ``lookback`` is kept, and only that
-    one boundary bucket is ranked row by row.
+    aggregates over the two position columns: offsets are bucketed into
+    ``buckets`` equal ranges per log partition, bucket counts are summed from
+    the top, and the bucket where the running count reaches ``lookback`` is
+    the edge. That one-row-per-log-partition table is materialised; the full
+    rows are then read once, rows below the edge are dropped in the scan's
+    stage, and only the surviving tail (at most ``lookback`` rows plus one
+    bucket per log partition) is shuffled and ranked per bucket.
     """
     pos = log.select("log_partition", "log_offset")
     span = pos.groupBy("log_partition").agg(F.min("log_offset").alias("_lo"), F.max("log_offset").alias("_hi"))
@@ -54,14 +58,12 @@ def tail_scan(log: DataFrame, lookback: int = 20000, buckets: int = 4096) -> Dat
     edge = (counts.where(F.col("_above") < lookback).groupBy("log_partition")
             .agg(F.min(F.struct("_b", "_above")).alias("_e"))
             .select("log_partition", F.col("_e._b").alias("_edge"), F.col("_e._above").alias("_kept")))
-    rows = log.join(span, "log_partition").withColumn("_b", bucket).join(edge, "log_partition")
-    above = rows.where(F.col("_b") > F.col("_edge"))
-    order = Window.partitionBy("log_partition").orderBy(F.col("log_offset").desc())
-    boundary = (rows.where(F.col("_b") == F.col("_edge"))
-                .withColumn("_r", F.row_number().over(order))
-                .where(F.col("_r") <= F.lit(lookback) - F.col("_kept")))
-    cols = log.columns
-    return above.select(*cols).unionByName(boundary.select(*cols))
+    edge = materialize(edge.join(span, "log_partition"))
+    tail = log.join(edge, "log_partition").withColumn("_b", bucket).where(F.col("_b") >= F.col("_edge"))
+    order = Window.partitionBy("log_partition", "_b").orderBy(F.col("log_offset").desc())
+    kept = (tail.withColumn("_r", F.row_number().over(order))
+            .where((F.col("_b") > F.col("_edge")) | (F.col("_r") <= F.lit(lookback) - F.col("_kept"))))
+    return kept.select(*log.columns)
 
 
 def replay_scan(log: DataFrame, key: str = "productid") -> DataFrame:
