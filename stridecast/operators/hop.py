@@ -16,7 +16,7 @@ slices of one user, however many raw clicks that user produced.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MINUTE_MS = 60_000
@@ -113,12 +113,18 @@ def latest_closed_window(slices: DataFrame, as_of_ms: int,
     floor(as_of)). Only slices of that window survive; no other window is
     ever built. Rows: (userid, window_end_min, page_views, searches,
     cart_adds, top_category, top_events).
+
+    The last minute per user is an aggregate joined back rather than a window
+    over all of a user's slices, so a user holding a large share of the clicks
+    is combined map-side and its join partition can be split by adaptive skew
+    handling instead of being sorted in one task.
     """
     cutoff = as_of_ms // MINUTE_MS
-    by_user = Window.partitionBy("userid")
-    recent = (slices.where(F.col("minute") <= cutoff - 1)
-              .withColumn("window_end_min",
-                          F.least(F.max("minute").over(by_user) + size_minutes, F.lit(cutoff)))
-              .where(F.col("minute") >= F.col("window_end_min") - size_minutes))
+    closed = slices.where(F.col("minute") <= cutoff - 1)
+    last = closed.groupBy("userid").agg(F.max("minute").alias("_last"))
+    recent = (closed.join(last, "userid")
+              .withColumn("window_end_min", F.least(F.col("_last") + size_minutes, F.lit(cutoff)))
+              .where(F.col("minute") >= F.col("window_end_min") - size_minutes)
+              .drop("_last"))
     cat_rows = recent.groupBy("userid", "window_end_min", "category").agg(*_sum_counts())
     return _window_level(cat_rows, ["userid", "window_end_min"])
