@@ -57,6 +57,23 @@ def test_approximate_recall(spark, sf001):
     assert full / len(truth) >= 0.99
 
 
+def test_approximate_search_with_bounded_cluster_count(spark, sf001):
+    """Capping the number of centres makes clusters larger; every row still gets its k hits."""
+    from stridecast.operators import vectors as vec_ops
+    vecs = vec_ops.usable(spark.read.parquet(f"{sf001}/product_vectors.parquet"), "embedding", 64)
+    exact = search.nearest_by_vector(spark.read.parquet(f"{sf001}/product_vectors.parquet")).collect()
+    capped = vec_ops.approx_top_k_cosine(vecs, 5, key="productid", vec="embedding",
+                                         cluster_rows=5, probes=2, max_clusters=3).collect()
+    truth, got = {}, {}
+    for r in exact:
+        truth.setdefault(r.productid, set()).add(r.neighbor_productid)
+    for r in capped:
+        got.setdefault(r.productid, set()).add(r.neighbor)
+    assert set(got) == set(truth)
+    recall = sum(len(truth[p] & got[p]) / len(truth[p]) for p in truth) / len(truth)
+    assert recall >= 0.9
+
+
 def test_encoder_scores_shared_words_higher(spark):
     docs = spark.createDataFrame(
         [("a", "trail running shoe waterproof"), ("b", "leather football boot"), ("c", "road running flat")],
