@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from stridecast import jobs, schemas, search_jobs
 from stridecast.plans import recommend as rec
-from stridecast.session import state_folder
+from stridecast.session import materialize, state_folder
 from stridecast.sources import replay, sinks
 from stridecast.sources.logs import read_table, stream_table
 from stridecast.streaming import feeds, profiles
@@ -132,14 +132,23 @@ def personalize_new_users(spark: SparkSession, root: str) -> DataFrame:
     """Watch profile versions, trigger newly eligible users once, pick, word and publish."""
     folder = _folder(spark, root, "personalize")
     served = rec.served_users(read_table(spark, root, "recommendation_log")).distinct()
-    profiles_now = jobs.live_user_profile(spark, root)
-    catalog = jobs.product_catalog(spark, root)
-    index = search_jobs._index(spark, root)
     published = f"{folder}/published"
+    # Current profiles, catalog and index are the same for every micro-batch of
+    # this run: computed once, on the first batch that triggers anyone, and
+    # kept in the checkpoint folder instead of rescanning the logs per batch.
+    inputs: dict[str, DataFrame] = {}
+
+    def shared_inputs() -> dict[str, DataFrame]:
+        if not inputs:
+            inputs["profiles"] = materialize(jobs.live_user_profile(spark, root))
+            inputs["catalog"] = materialize(jobs.product_catalog(spark, root))
+            inputs["index"] = materialize(search_jobs._index(spark, root))
+        return inputs
 
     def publish(triggered: DataFrame, batch_id: int) -> None:
-        users = profiles_now.join(triggered.select("userid"), "userid", "left_semi")
-        picks = rec.recommend(users, catalog, index)
+        shared = shared_inputs()
+        users = shared["profiles"].join(triggered.select("userid"), "userid", "left_semi")
+        picks = rec.recommend(users, shared["catalog"], shared["index"])
         rows = rec.as_recommendation_rows(rec.recommendation_text(picks), "personalization",
                                           run_key=F.lit(f"{folder}/{batch_id}"))
         sinks.write_batch(rows, published, batch_id)

@@ -40,6 +40,19 @@ def test_first_trigger_is_earliest_known_version(spark, sf0001):
     assert again == len(want)
 
 
+def test_serving_stream_publishes_each_triggered_users_pick_once(spark, sf0001):
+    """Every user triggered by the serving stream gets exactly the batch pick's text, once."""
+    from stridecast import search_jobs
+    published = stream_jobs.personalize_new_users(spark, sf0001).collect()
+    triggered = {r.userid for r in stream_jobs.first_eligible_trigger(spark, sf0001).collect()}
+    picks = {r.userid: r.recommendation for r in search_jobs.recommendation_text(spark, sf0001).collect()}
+    want = {u: t for u, t in picks.items() if u in triggered}
+    got = {r.userid: r.recommendation for r in published}
+    assert len(published) == len(got)
+    assert got == want and len(got) > 0
+    assert {r.agent_type for r in published} == {"personalization"}
+
+
 def test_late_clicks_are_dropped_not_double_counted(spark, sf0001):
     """Replaying clicks in arrival order can only lose late clicks, never add any."""
     streamed = stream_jobs.late_click_windows(spark, sf0001)
