@@ -11,14 +11,16 @@ from pyspark.sql import functions as F
 
 from stridecast.functions.labels import URGENT_STOCK, effective_price, price_band_ok, promotion_channel
 from stridecast.operators.ranking import global_rank, top_k, top_k_per_group
+from stridecast.session import materialize
 
 CATALOG_COLUMNS = (
     "productid", "name", "brand", "category", "price", "sale_price", "on_sale", "eff_price",
     "stock", "stock_trend", "demand_score", "avg_rating",
 )
-# Users are spread over this many salts when joined to the products of their
-# category, so one popular category never lands in a single task.
-USER_SALTS = 16
+# Users of a category are spread over one salt per this many users when joined
+# to the products of their category, so a category holding a large share of
+# all users is worked on by proportionally many tasks.
+USERS_PER_SALT = 100_000
 
 
 def product_catalog(profiles: DataFrame) -> DataFrame:
@@ -71,21 +73,33 @@ def price_qualified_ranked(catalog: DataFrame, price_sensitivity: str = "medium"
 
 
 def qualified_for_users(profiles: DataFrame, catalog: DataFrame, k: int | None = None,
-                        salts: int = USER_SALTS) -> DataFrame:
+                        users_per_salt: int = USERS_PER_SALT) -> DataFrame:
     """Every profiled user's qualifying products in their interest category, ranked.
 
     An equi-join on (category, salt) with the price band as a residual
-    condition; qualified_rank restarts per user. ``k`` keeps the first k per
-    user, ``None`` the whole list.
+    condition; qualified_rank restarts per user. Each category gets one salt
+    per ``users_per_salt`` of its users (counted by an aggregate, one row per
+    category), and only its own products are copied once per salt, so a
+    popular category is split however large it grows while small ones stay
+    whole. ``k`` keeps the first k per user, ``None`` the whole list.
     """
     users = (profiles.select("userid", F.col("active_interest_category").alias("category"),
                              F.lower("price_sensitivity").alias("sensitivity"),
                              F.col("avg_order_price").alias("user_avg"))
-             .where(F.col("sensitivity").isin("high", "medium", "low"))
-             .withColumn("_salt", F.pmod(F.xxhash64("userid"), F.lit(salts))))
+             .where(F.col("sensitivity").isin("high", "medium", "low")))
+    # Read twice (salt counts and the join), so computed once.
+    users = materialize(users)
+    salts = (users.groupBy("category").agg(F.count(F.lit(1)).alias("_n"))
+             .select("category", F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(users_per_salt)))
+                     .cast("int").alias("_salts")))
+    users = (users.join(salts, "category")
+             .withColumn("_salt", F.pmod(F.xxhash64("userid"), F.col("_salts")).cast("int"))
+             .drop("_salts"))
     products = (catalog.where(in_stock())
                 .select("productid", "category", "eff_price", "demand_score")
-                .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))))
+                .join(salts, "category")
+                .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
+                .drop("_salts"))
     pairs = (users.join(products, ["category", "_salt"])
              .where(price_band_ok(F.col("sensitivity"), F.col("eff_price"))))
     order = [F.abs(F.col("eff_price") - F.coalesce(F.col("user_avg"), F.lit(0.0))).asc(),
