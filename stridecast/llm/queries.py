@@ -12,6 +12,7 @@ from stridecast.llm.chunk_dedup import exact_duplicates
 from stridecast.llm.columns import hash_remainder
 from stridecast.llm.language_id import train_language_model
 from stridecast.llm.line_quality import quality_score, train_quality_model
+from stridecast.llm.passage_dedup import remove_repeated_passages
 from stridecast.llm.pii import replace_personal_data
 from stridecast.llm.projection_dedup import near_duplicate_vectors
 from stridecast.llm.simhash import near_duplicates
@@ -26,6 +27,15 @@ def _read(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without passages of 100 bytes that occur earlier."""
+    return remove_repeated_passages(_read(spark, root, "documents")).select(
+        "doc_id", "n_bytes",
+        F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+        .alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def vector_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Vectors of equal label that nearly coincide, and their groups."""
     return near_duplicate_vectors(_read(spark, root, "embeddings"))
