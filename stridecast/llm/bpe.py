@@ -8,6 +8,7 @@ the piece of every id in the vocabulary.
 
 from __future__ import annotations
 
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -20,6 +21,32 @@ from tokenizers import Tokenizer
 
 from stridecast.llm.columns import text_slices
 
+# Words a task's table holds before it starts anew, which bounds its memory.
+MOST_WORDS = 400_000
+
+
+class WordTable:
+    """Ids of every distinct word that a task has met."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self.tokenizer = tokenizer
+        self.clear()
+
+    def clear(self) -> None:
+        self.rows: dict[str, int] = {}
+        self.ids, self.ends = array("i"), array("q", [0])
+
+    def find(self, words: list[str]) -> np.ndarray:
+        """Row of each word; new ones are encoded and added."""
+        if len(self.rows) > MOST_WORDS:
+            self.clear()
+        new = [word for word in words if word not in self.rows]
+        for word, encoding in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            self.rows[word] = len(self.rows)
+            self.ids.extend(encoding.ids)
+            self.ends.append(len(self.ids))
+        return np.fromiter(map(self.rows.__getitem__, words), np.int64, len(words))
+
 
 class Codec:
     """Columns of ids and of decoded texts for one tokenizer file.
@@ -41,7 +68,7 @@ class Codec:
 
         @F.arrow_udf("array<int>")
         def ids(texts: pa.Array) -> pa.Array:
-            parts = [encode_texts(_tokenizer(name), part)
+            parts = [encode_texts(_words(name), part)
                      for part in text_slices([text.as_py() or "" for text in texts])]
             return pa.concat_arrays([*parts, pa.array([], pa.list_(pa.int32()))])
         return ids(text)
@@ -64,6 +91,11 @@ def _tokenizer(name: str) -> Tokenizer:
     return tokenizer
 
 
+@lru_cache(maxsize=2)
+def _words(name: str) -> WordTable:
+    return WordTable(_tokenizer(name))
+
+
 @lru_cache(maxsize=2)
 def _pieces(name: str) -> pa.Array:
     tokenizer = _tokenizer(name)
@@ -72,21 +104,18 @@ def _pieces(name: str) -> pa.Array:
     return pa.array([tokenizer.id_to_token(i) for i in range(tokenizer.get_vocab_size(with_added_tokens=True))])
 
 
-def encode_texts(tokenizer: Tokenizer, texts: list[str]) -> pa.Array:
-    """Encode each distinct word once and put its ids at every place it stands."""
+def encode_texts(table: WordTable, texts: list[str]) -> pa.Array:
+    """Look up each distinct word once and put its ids at every place it stands."""
     words = pc.ascii_split_whitespace(pa.array(texts, pa.string()))
-    table = words.flatten().dictionary_encode()
-    places = table.indices.to_numpy(zero_copy_only=False)
-    encoded = [e.ids for e in tokenizer.encode_batch_fast(table.dictionary.to_pylist(), add_special_tokens=False)]
-    sizes = np.array([len(ids) for ids in encoded], np.int64)
-    starts = np.cumsum(sizes) - sizes
-    ids = np.fromiter((i for word in encoded for i in word), np.int32, int(sizes.sum()))
-    length = sizes[places] if len(places) else np.zeros(0, np.int64)
+    distinct = words.flatten().dictionary_encode()
+    rows = table.find(distinct.dictionary.to_pylist())[distinct.indices.to_numpy(zero_copy_only=False)]
+    ids, bounds = np.array(table.ids, np.int32), np.array(table.ends, np.int64)
+    length = bounds[rows + 1] - bounds[rows]
     ends = np.concatenate([[0], np.cumsum(length)])
     # Position k of the output reads the id at (start of its word) + (k - where the word begins).
-    source = np.arange(ends[-1]) + np.repeat(starts[places] - ends[:-1], length) if len(places) else []
+    source = np.arange(ends[-1]) + np.repeat(bounds[rows] - ends[:-1], length)
     offsets = words.offsets.to_numpy() - words.offsets[0].as_py()
-    return pa.ListArray.from_arrays(pa.array(ends[offsets], pa.int32()), pa.array(ids[source] if len(places) else ids))
+    return pa.ListArray.from_arrays(pa.array(ends[offsets], pa.int32()), pa.array(ids[source]))
 
 
 def decode_ids(pieces: pa.Array, ids: pa.Array) -> pa.Array:
