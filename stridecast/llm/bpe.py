@@ -22,7 +22,9 @@ from tokenizers import Tokenizer
 from stridecast.llm.columns import text_slices
 
 # Words a task's table holds before it starts anew, which bounds its memory.
-MOST_WORDS = 400_000
+MOST_WORDS = 200_000
+# Ids that are decoded at a time.
+MOST_IDS = 1_000_000
 
 
 class WordTable:
@@ -71,7 +73,8 @@ class Codec:
             parts = [encode_texts(_words(name), part)
                      for part in text_slices([text.as_py() or "" for text in texts])]
             return pa.concat_arrays([*parts, pa.array([], pa.list_(pa.int32()))])
-        return ids(text)
+        # Otherwise Spark encodes anew for every later column that is made from the ids.
+        return ids.asNondeterministic()(text)
 
     def decode(self, ids: Column) -> Column:
         """Pieces of the ids joined as the tokenizer's own decoder does, special tokens kept."""
@@ -79,7 +82,11 @@ class Codec:
 
         @F.arrow_udf("string")
         def texts(ids: pa.Array) -> pa.Array:
-            return decode_ids(_pieces(name), ids)
+            ends = ids.offsets.to_numpy()
+            cuts = np.unique(np.searchsorted(ends, np.arange(ends[0], ends[-1], MOST_IDS)))
+            cuts = [*cuts[cuts < len(ids)].tolist(), len(ids)]
+            return pa.concat_arrays([decode_ids(_pieces(name), ids[a:b]) for a, b in zip(cuts, cuts[1:])]
+                                    or [decode_ids(_pieces(name), ids)])
         return texts(ids)
 
 
@@ -114,12 +121,12 @@ def encode_texts(table: WordTable, texts: list[str]) -> pa.Array:
     ends = np.concatenate([[0], np.cumsum(length)])
     # Position k of the output reads the id at (start of its word) + (k - where the word begins).
     source = np.arange(ends[-1]) + np.repeat(bounds[rows] - ends[:-1], length)
-    offsets = words.offsets.to_numpy() - words.offsets[0].as_py()
-    return pa.ListArray.from_arrays(pa.array(ends[offsets], pa.int32()), pa.array(ids[source]))
+    offsets = words.offsets.to_numpy()
+    return pa.ListArray.from_arrays(pa.array(ends[offsets - offsets[0]], pa.int32()), pa.array(ids[source]))
 
 
 def decode_ids(pieces: pa.Array, ids: pa.Array) -> pa.Array:
     """Join every id to its piece, and the pieces of a text by a space."""
     found = pieces.take(ids.flatten())
-    offsets = ids.offsets.to_numpy() - ids.offsets[0].as_py()
-    return pc.binary_join(pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), found), " ")
+    offsets = ids.offsets.to_numpy()
+    return pc.binary_join(pa.ListArray.from_arrays(pa.array(offsets - offsets[0], pa.int32()), found), " ")
