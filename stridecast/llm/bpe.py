@@ -21,10 +21,10 @@ from tokenizers import Tokenizer
 
 from stridecast.llm.columns import text_slices
 
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+TEXTS_AT_ONCE = 1000
 # Words a task's table holds before it starts anew, which bounds its memory.
 MOST_WORDS = 200_000
-# Ids that are decoded at a time.
-MOST_IDS = 1_000_000
 
 
 class WordTable:
@@ -54,11 +54,15 @@ class Codec:
     """Columns of ids and of decoded texts for one tokenizer file.
 
     The file is sent to every executor with the job, so only the process that builds
-    the job needs to read its path.
+    the job needs to read its path. Creating a codec lowers the session's Arrow batch size
+    to ``TEXTS_AT_ONCE`` rows.
     """
 
     def __init__(self, spark: SparkSession, tokenizer_file: str):
         spark.sparkContext.addFile(tokenizer_file)
+        # A batch of texts, their ids and pieces is in a task's memory at once.
+        if int(spark.conf.get(BATCH_ROWS)) > TEXTS_AT_ONCE:
+            spark.conf.set(BATCH_ROWS, str(TEXTS_AT_ONCE))
         self.name = tokenizer_file.rstrip("/").rsplit("/", 1)[-1]
 
     def encode(self, text: Column) -> Column:
@@ -82,11 +86,7 @@ class Codec:
 
         @F.arrow_udf("string")
         def texts(ids: pa.Array) -> pa.Array:
-            ends = ids.offsets.to_numpy()
-            cuts = np.unique(np.searchsorted(ends, np.arange(ends[0], ends[-1], MOST_IDS)))
-            cuts = [*cuts[cuts < len(ids)].tolist(), len(ids)]
-            return pa.concat_arrays([decode_ids(_pieces(name), ids[a:b]) for a, b in zip(cuts, cuts[1:])]
-                                    or [decode_ids(_pieces(name), ids)])
+            return decode_ids(_pieces(name), ids)
         return texts(ids)
 
 
