@@ -75,7 +75,7 @@ class Codec:
         @F.arrow_udf("array<int>")
         def ids(texts: pa.Array) -> pa.Array:
             parts = [encode_texts(_words(name), part)
-                     for part in text_slices([text.as_py() or "" for text in texts])]
+                     for part in text_slices([text.as_py() or "" for text in texts], 500_000)]
             return pa.concat_arrays([*parts, pa.array([], pa.list_(pa.int32()))])
         # Otherwise Spark encodes anew for every later column that is made from the ids.
         return ids.asNondeterministic()(text)
