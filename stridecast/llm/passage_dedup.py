@@ -147,6 +147,8 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     shorter than ``length`` stay whole. Ids must be unique and not null. An empty table
     gives an empty result. Other columns are not read.
     """
+    # Each step's result is checkpointed, so its shuffle files may go as soon as it is done.
+    docs.sparkSession.conf.set("spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"),
                         F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"))
     ranges = repeated_ranges(texts, length).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
