@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -141,22 +140,20 @@ def top_product_prices(spark: SparkSession, root: str) -> DataFrame:
 # --- snapshots and publishing ----------------------------------------------
 
 def compact_inventory_changelog(spark: SparkSession, root: str) -> DataFrame:
-    """Latest inventory snapshot per product, written to a new snapshot folder.
+    """Latest inventory snapshot per product, written as a new snapshot.
 
     The snapshot id is the input's offset fingerprint, so compacting the same
-    log again finds its snapshot already written and reads it instead of
-    overwriting anything.
+    log again reads the snapshot that is there. Only a committed one counts: what
+    an interrupted run left behind is written anew.
     """
     log = _t(spark, root, "inventory_updates")
-    compacted = pp.latest_inventory(log)
     marks = sinks.offsets_fingerprint(log).first()["fingerprint"]
-    snap_id = hashlib.sha256(f"{table_path(root, 'inventory_updates')}|{marks}".encode()).hexdigest()[:16]
-    folder = f"{state_folder(spark, 'inventory_snapshots')}/snapshot={snap_id}"
-    try:
-        sinks.write_snapshot(compacted, state_folder(spark, "inventory_snapshots"), snap_id)
-    except AnalysisException:
-        pass  # the same input was compacted before; its snapshot stands
-    return spark.read.schema(schemas.INVENTORY_UPDATES).parquet(folder)
+    digest = hashlib.sha256(f"{table_path(root, 'inventory_updates')}|{marks}".encode()).hexdigest()
+    snapshot, folder = int(digest[:15], 16), state_folder(spark, "inventory_snapshots")
+    if not sinks.is_committed(spark, folder, snapshot):
+        sinks.write_batch(pp.latest_inventory(log), folder, snapshot)
+    written = sinks.read_batches(spark, folder, schemas.INVENTORY_UPDATES)
+    return written.where(F.col(sinks.BATCH_COLUMN) == snapshot).drop(sinks.BATCH_COLUMN)
 
 
 def merchandising_report(spark: SparkSession, root: str) -> DataFrame:

@@ -23,27 +23,18 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(root, name))
 
 
-# Input taken by one micro-batch when no file count is given. A backlog (a
-# first run over years of landed files) is worked off in batches of about
-# this size instead of one batch holding everything; a single larger file is
-# still taken whole.
-MAX_BYTES_PER_TRIGGER = 256 * 1024**3
-
-
-def stream_table(spark: SparkSession, root: str, name: str, max_files: int | None = None,
-                 max_bytes: int = MAX_BYTES_PER_TRIGGER) -> DataFrame:
-    """The same table as a file stream: every new ``<name>*.parquet`` file under
-    ``root`` is new input (a landed batch file or a table folder's part files).
-
-    Each micro-batch takes at most ``max_files`` files when given, else files
-    up to ``max_bytes``."""
-    reader = (spark.readStream.schema(schemas.TABLES[name])
-              .option("pathGlobFilter", f"{name}*.parquet"))
+def stream_table(spark: SparkSession, root: str, name: str, max_files: int | None = None) -> DataFrame:
+    """The same table as a file stream: a single ``<name>*.parquet`` file, or the part
+    files of a folder of that name.
+
+    A micro-batch takes all new files, or at most ``max_files`` when given. Event-time
+    windows close between micro-batches, so splitting a backlog makes rows late that
+    are in time when it is read at once.
+    """
+    reader = spark.readStream.schema(schemas.TABLES[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    else:
-        reader = reader.option("maxBytesPerTrigger", max_bytes)
-    return reader.parquet(root)
+    return reader.parquet(f"{root.rstrip('/')}/{name}*.parquet")
 
 
 def tail_scan(log: DataFrame, lookback: int = 20000, buckets: int = 4096) -> DataFrame:

@@ -7,7 +7,7 @@ the newest committed attempt. A batch replayed after a failure therefore
 supersedes its earlier attempt instead of adding rows twice, a half-written
 attempt is never read, and nothing is ever deleted or overwritten. A keyed
 table is such a batch log read through a latest-per-key reduction;
-compaction writes the reduced rows to a new snapshot folder.
+compaction writes the reduced rows as a batch of their own.
 """
 
 from __future__ import annotations
@@ -79,11 +79,9 @@ def upsert_batch(rows: DataFrame, table_path: str, batch_id: int) -> str:
     return write_batch(rows, table_path, batch_id)
 
 
-def write_snapshot(df: DataFrame, snapshot_root: str, snapshot_id: int | str) -> str:
-    """Write a compacted snapshot to a new folder; an existing snapshot is never overwritten."""
-    folder = f"{snapshot_root.rstrip('/')}/snapshot={snapshot_id}"
-    df.write.mode("errorifexists").parquet(folder)
-    return folder
+def is_committed(spark: SparkSession, table_path: str, batch_id: int | str) -> bool:
+    """Whether a complete attempt of the batch exists."""
+    return not _committed(spark, table_path.rstrip("/")).where(F.col("b") == str(batch_id)).isEmpty()
 
 
 def offsets_fingerprint(log: DataFrame) -> DataFrame:
