@@ -2,6 +2,7 @@
 
 import json
 import os
+import uuid
 
 from pyspark.sql import functions as F
 
@@ -41,7 +42,7 @@ def test_an_interrupted_snapshot_is_written_anew(spark, sf0001, tmp_path):
     expected = jobs.compact_inventory_changelog(spark, root).count()
     folder = state_folder(spark, "inventory_snapshots")
     # Rows without a commit marker, as a run that was ended half-way leaves them.
-    jobs.latest_product_metadata(spark, root).limit(1).write.parquet(os.path.join(folder, "batch_id=1/attempt=9"))
+    jobs.latest_product_metadata(spark, root).limit(1).write.parquet(os.path.join(folder, f"batch_id=1/attempt={uuid.uuid4().hex}"))
     assert jobs.compact_inventory_changelog(spark, root).count() == expected > 0
 
 
