@@ -25,16 +25,9 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     smaller = _is_smaller(text)
     leftmost = np.flatnonzero(smaller[1:] & ~smaller[:-1]) + 1
     induce = _induce_by_symbol if int(text.max()) < FEW_SYMBOLS else _induce_in_turn
-    marked = np.zeros(size, bool)
-    marked[leftmost] = True
-    order = induce(text, smaller, leftmost)
-    order = order[marked[order]]
-    names = _names(text, leftmost, order)
-    if names[-1] + 1 < len(order):
-        reduced = np.zeros(size, np.int64)
-        reduced[order] = names
-        order = leftmost[suffix_array(reduced[leftmost])]
-    return induce(text, smaller, order)
+    names = _names(text, smaller, leftmost)
+    order = suffix_array(names) if names.max() + 1 < len(names) else np.argsort(names)
+    return induce(text, smaller, leftmost[order])
 
 
 def _is_smaller(text: np.ndarray) -> np.ndarray:
@@ -47,20 +40,32 @@ def _is_smaller(text: np.ndarray) -> np.ndarray:
     return np.repeat(smaller[ends], np.diff(ends, prepend=-1))
 
 
-def _names(text: np.ndarray, leftmost: np.ndarray, order: np.ndarray) -> np.ndarray:
-    """Rank of each substring between leftmost S suffixes; equal ones share a rank."""
-    length = np.zeros(len(text), np.int64)
-    length[leftmost] = np.diff(leftmost, append=len(text) - 1) + 1
-    before, after = order[:-1], order[1:]
-    differ = length[before] != length[after]
-    open_ = np.flatnonzero(~differ)
+def _names(text: np.ndarray, smaller: np.ndarray, leftmost: np.ndarray) -> np.ndarray:
+    """Rank of each substring between leftmost S suffixes; equal ones share a rank.
+
+    Groups of substrings that agree so far are split by their next symbol, where of
+    equal symbols an L suffix comes first. Equal substrings end together.
+    """
+    symbols = 2 * text + smaller
+    last = np.append(leftmost[1:], len(text) - 1)
+    rank = np.zeros(len(leftmost), np.int64)
+    open_ = np.arange(len(leftmost))
     at = 0
     while len(open_):
-        unequal = text[before[open_] + at] != text[after[open_] + at]
-        differ[open_[unequal]] = True
+        before, symbol = rank[open_], symbols[leftmost[open_] + at]
+        order = np.argsort(before * (int(symbol.max()) + 1) + symbol, kind="stable")
+        open_, before, symbol = open_[order], before[order], symbol[order]
+        other_group = np.append(True, before[1:] != before[:-1])
+        split = other_group | np.append(True, symbol[1:] != symbol[:-1])
+        here = np.arange(len(open_))
+        own = np.maximum.accumulate(np.where(split, here, 0))
+        rank[open_] = before + own - np.maximum.accumulate(np.where(other_group, here, 0))
+        alone = split & np.append(split[1:], True)
+        open_ = open_[~alone & (leftmost[open_] + at < last[open_])]
         at += 1
-        open_ = open_[~unequal & (length[before[open_]] > at)]
-    return np.concatenate([[0], np.cumsum(differ)])
+    used = np.zeros(len(leftmost), np.int64)
+    used[rank] = 1
+    return (np.cumsum(used) - 1)[rank]
 
 
 def _induce_by_symbol(text: np.ndarray, smaller: np.ndarray, leftmost: np.ndarray) -> np.ndarray:
