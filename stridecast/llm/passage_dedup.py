@@ -24,9 +24,9 @@ from stridecast.session import materialize
 ANCHOR = 40
 # Segments sorted together; about 140 bytes each.
 SHARD = 8000
-# With more different segments than this, an anchor's windows are looked up one by
-# one by their own hash, since they would overfill a shard.
-CROWDED = 256
+# An anchor may fill half a shard. With more different segments than that, its windows
+# are looked up one by one by their own hash.
+CROWDED = SHARD // 2
 SPANS = ArrayType(StructType().add("start", LongType()).add("end", LongType()))
 CUT = StructType().add("spans", SPANS).add("kept", BinaryType())
 
