@@ -110,8 +110,27 @@ def live_user_profile(clicks: DataFrame, cart: DataFrame, as_of: int | None = No
             return _empty_profiles(clicks)
     cutoff_ms = (as_of // hop.MINUTE_MS) * hop.MINUTE_MS
     slices = hop.click_slices(clicks.where(F.col("ts") < cutoff_ms))
-    latest = hop.latest_closed_window(slices, as_of, size_minutes)
-    return _with_orders(latest, user_orders(cart), size_minutes, clock)
+    return profiles_from_slices(slices, user_orders(cart), as_of, size_minutes, clock)
+
+
+def profiles_from_slices(slices: DataFrame, orders: DataFrame, as_of: int,
+                         size_minutes: int = hop.WINDOW_MINUTES, clock: Column | None = None) -> DataFrame:
+    """The live profile from click counts per user, minute and category, and order statistics."""
+    return _with_orders(hop.latest_closed_window(slices, as_of, size_minutes), orders, size_minutes, clock)
+
+
+def first_eligible_versions(clicks: DataFrame, cart: DataFrame, as_of: int | None = None) -> DataFrame:
+    """Per user with a known price sensitivity, when their first window closed.
+
+    Order statistics are lifetime ones, so all of a user's profile versions share one
+    sensitivity, and the earliest is the window that closes right after the first click.
+    """
+    if as_of is None:
+        as_of = default_as_of(clicks) or 0
+    closed = clicks.where(F.col("userid").isNotNull() & (F.col("ts") < as_of // hop.MINUTE_MS * hop.MINUTE_MS))
+    first = closed.groupBy("userid").agg(F.min("ts").alias("_first"))
+    return (first.join(valid_users(user_orders(cart)), "userid", "left_semi")
+            .select("userid", hop.minute_to_timestamp(hop.minute_of(F.col("_first")) + 1).alias("trigger_window_end")))
 
 
 def user_profile_history(clicks: DataFrame, cart: DataFrame, as_of: int | None = None,

@@ -14,11 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-ROWS_PER_CHUNK = 50_000
 MARKER = T.StructType([T.StructField("path", T.StringType(), True)])
 
 
-def stage_in_order(df: DataFrame, order_col: str, folder: str, chunks: int | None = None) -> int:
+def stage_in_order(df: DataFrame, order_col: str, folder: str, chunks: int) -> int:
     """Write ``df`` to ``folder`` as files ordered by ``order_col``; returns the file count.
 
     Rows with a null order value come last.
@@ -26,8 +25,6 @@ def stage_in_order(df: DataFrame, order_col: str, folder: str, chunks: int | Non
     key = F.col(order_col).cast("double") if dict(df.dtypes)[order_col] != "timestamp" \
         else F.unix_micros(F.col(order_col)).cast("double")
     keyed = df.withColumn("_replay_key", key)
-    if chunks is None:
-        chunks = max(1, -(-keyed.count() // ROWS_PER_CHUNK))
     bounds = []
     if chunks > 1:
         qs = [i / chunks for i in range(1, chunks)]
@@ -52,7 +49,7 @@ def ordered_stream(spark: SparkSession, folder: str, schema) -> DataFrame:
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(folder)
 
 
-def staged_once(spark: SparkSession, build, order_col: str, folder: str, chunks: int | None = None) -> str:
+def staged_once(spark: SparkSession, build, order_col: str, folder: str, chunks: int) -> str:
     """Stage ``build()`` in order under ``folder`` once and return the staged folder.
 
     Each attempt writes to its own folder and a small marker dataset names the

@@ -74,6 +74,18 @@ def read_keyed(spark: SparkSession, table_path: str, schema: T.StructType, key:
     return latest_per_key(rows, key, order=order).drop(BATCH_COLUMN)
 
 
+def next_batch(spark: SparkSession, table_path: str) -> int:
+    """The id after the newest committed batch."""
+    newest = _committed(spark, table_path.rstrip("/")).agg(F.max(F.col("b").cast("long"))).first()[0]
+    return 0 if newest is None else newest + 1
+
+
+def follow_batches(spark: SparkSession, table_path: str) -> DataFrame:
+    """A stream with one row (b: batch id, a: attempt) for each batch committed to a table."""
+    return (spark.readStream.schema(_COMMIT_SCHEMA).option("recursiveFileLookup", "true")
+            .parquet(f"{table_path.rstrip('/')}/{COMMITS}"))
+
+
 def upsert_batch(rows: DataFrame, table_path: str, batch_id: int) -> str:
     """Keyed upsert: the batch's rows supersede earlier rows of the same keys."""
     return write_batch(rows, table_path, batch_id)

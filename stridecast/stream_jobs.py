@@ -16,7 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stridecast import jobs, schemas, search_jobs
+from stridecast.functions.text import clock_text
 from stridecast.plans import recommend as rec
+from stridecast.plans.user_profile import first_eligible_versions
 from stridecast.session import materialize, state_folder
 from stridecast.sources import replay, sinks
 from stridecast.sources.logs import read_table, stream_table
@@ -64,25 +66,33 @@ def upsert_product_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def _user_profile_folder(spark: SparkSession, root: str) -> str:
     folder = _folder(spark, root, "user-profile")
-    _wait([profiles.start_intent_windows(stream_table(spark, root, "clickstream"), folder),
+    _wait([profiles.start_click_minutes(stream_table(spark, root, "clickstream"), folder),
            *profiles.start_order_stats(stream_table(spark, root, "cart_updates"), folder)])
     return folder
 
 
 def stream_user_profile(spark: SparkSession, root: str) -> DataFrame:
-    """User profiles from the watermarked window stream joined with streamed order statistics."""
+    """User profiles from streamed click counts joined with streamed order statistics."""
     return profiles.user_profiles_from_tables(spark, _user_profile_folder(spark, root))
 
 
-def upsert_user_profile(spark: SparkSession, root: str) -> DataFrame:
-    """The keyed user profile table: one current row per user, rewritten idempotently."""
+def _user_profile_table(spark: SparkSession, root: str) -> str:
+    """Bring the keyed profile table up to date with the profiles that changed; returns its path."""
     folder = _user_profile_folder(spark, root)
-    current = profiles.user_profiles_from_tables(spark, folder)
     table = f"{folder}/profile_table"
-    marks = sinks.read_batches(spark, f"{folder}/intent", schemas.INTENT_WINDOW) \
-        .agg(F.max(sinks.BATCH_COLUMN).alias("b")).first()["b"]
-    sinks.upsert_batch(current, table, int(marks or 0))
-    return sinks.read_keyed(spark, table, schemas.USER_PROFILE, "userid")
+    content = [c for c in schemas.USER_PROFILE.fieldNames() if c != "updated_at"]
+    current = profiles.user_profiles_from_tables(spark, folder).select(content)
+    stored = sinks.read_keyed(spark, table, schemas.USER_PROFILE, "userid").select(content)
+    changed = materialize(current.subtract(stored).withColumn("updated_at", clock_text()))
+    batch_id = sinks.next_batch(spark, table)
+    if batch_id == 0 or not changed.isEmpty():
+        sinks.upsert_batch(changed, table, batch_id)
+    return table
+
+
+def upsert_user_profile(spark: SparkSession, root: str) -> DataFrame:
+    """The keyed user profile table: one current row per user; only changes are written."""
+    return sinks.read_keyed(spark, _user_profile_table(spark, root), schemas.USER_PROFILE, "userid")
 
 
 def late_click_windows(spark: SparkSession, root: str) -> DataFrame:
@@ -91,7 +101,9 @@ def late_click_windows(spark: SparkSession, root: str) -> DataFrame:
     Clicks arriving after the watermark passed their windows are dropped,
     as a live stream would drop them.
     """
-    folder = _folder(spark, root, "late-windows")
+    # The order of arrival is that of the whole log, so a log that has grown is replayed anew.
+    marks = sinks.offsets_fingerprint(read_table(spark, root, "clickstream")).first()["fingerprint"]
+    folder = f"{_folder(spark, root, 'late-windows')}/{marks}"
     staged = replay.staged_once(spark, lambda: read_table(spark, root, "clickstream"), "log_offset", folder,
                                 chunks=ARRIVAL_CHUNKS)
     stream = replay.ordered_stream(spark, staged, schemas.CLICKSTREAM)
@@ -100,62 +112,46 @@ def late_click_windows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def profile_change_feed(spark: SparkSession, root: str) -> DataFrame:
-    """New user profile versions followed as a stream, empty records skipped."""
-    table = f"{_user_profile_folder(spark, root)}/profile_table"
-    upsert_user_profile(spark, root)
-    folder = _folder(spark, root, "change-feed")
-    versions = (spark.readStream.schema(schemas.USER_PROFILE).option("recursiveFileLookup", "true")
-                .parquet(table))
-    q = (feeds.change_feed(versions).writeStream
-         .foreachBatch(lambda df, bid: sinks.write_batch(df, f"{folder}/feed", bid))
-         .option("checkpointLocation", f"{folder}/_ckpt").trigger(availableNow=True).start())
-    q.awaitTermination()
+    """Every change of a user profile, once, followed as a stream; empty records are skipped."""
+    table, folder = _user_profile_table(spark, root), _folder(spark, root, "change-feed")
+    _wait(feeds.start_change_feed(spark, table, f"{folder}/feed", f"{folder}/_ckpt"))
     return sinks.read_batches(spark, f"{folder}/feed", schemas.USER_PROFILE).drop(sinks.BATCH_COLUMN)
 
 
-def _history_stream(spark: SparkSession, root: str, folder: str) -> DataFrame:
-    staged = replay.staged_once(spark, lambda: jobs.user_profile_history(spark, root), "window_end", folder)
-    return replay.ordered_stream(spark, staged, schemas.USER_PROFILE)
+def _trigger_new_users(spark: SparkSession, root: str, folder: str, on_trigger=None) -> None:
+    """Trigger users who became eligible since the last run; new clicks or orders start a look."""
+    def eligible() -> DataFrame:
+        served = rec.served_users(read_table(spark, root, "recommendation_log"))
+        return first_eligible_versions(read_table(spark, root, "clickstream"), read_table(spark, root, "cart_updates")) \
+            .join(served, "userid", "left_anti")
+
+    changes = stream_table(spark, root, "clickstream").select("userid") \
+        .unionByName(stream_table(spark, root, "cart_updates").select("userid"))
+    _wait(feeds.start_first_eligible_trigger(changes, eligible, f"{folder}/triggers", f"{folder}/_ckpt", on_trigger))
 
 
 def first_eligible_trigger(spark: SparkSession, root: str) -> DataFrame:
     """Users triggered once, at their first profile version with a known sensitivity."""
     folder = _folder(spark, root, "first-trigger")
-    served = rec.served_users(read_table(spark, root, "recommendation_log")).distinct()
-    q = feeds.start_first_eligible_trigger(_history_stream(spark, root, folder), served,
-                                           f"{folder}/triggers", f"{folder}/_ckpt")
-    q.awaitTermination()
+    _trigger_new_users(spark, root, folder)
     return feeds.read_triggers(spark, f"{folder}/triggers")
 
 
 def personalize_new_users(spark: SparkSession, root: str) -> DataFrame:
-    """Watch profile versions, trigger newly eligible users once, pick, word and publish."""
+    """Trigger newly eligible users once, pick, word and publish; users without a pick are retried."""
     folder = _folder(spark, root, "personalize")
-    served = rec.served_users(read_table(spark, root, "recommendation_log")).distinct()
     published = f"{folder}/published"
-    # Current profiles, catalog and index are the same for every micro-batch of
-    # this run: computed once, on the first batch that triggers anyone, and
-    # kept in the checkpoint folder instead of rescanning the logs per batch.
-    inputs: dict[str, DataFrame] = {}
-
-    def shared_inputs() -> dict[str, DataFrame]:
-        if not inputs:
-            inputs["profiles"] = materialize(jobs.live_user_profile(spark, root))
-            inputs["catalog"] = materialize(jobs.product_catalog(spark, root))
-            inputs["index"] = materialize(search_jobs._index(spark, root))
-        return inputs
-
-    def publish(triggered: DataFrame, batch_id: int) -> None:
-        shared = shared_inputs()
-        users = shared["profiles"].join(triggered.select("userid"), "userid", "left_semi")
-        picks = rec.recommend(users, shared["catalog"], shared["index"])
-        rows = rec.as_recommendation_rows(rec.recommendation_text(picks), "personalization",
-                                          run_key=F.lit(f"{folder}/{batch_id}"))
+
+    def publish(triggered: DataFrame, batch_id: int) -> DataFrame:
+        users = materialize(jobs.live_user_profile(spark, root).join(triggered, "userid", "left_semi"))
+        picks = rec.recommend(users, materialize(jobs.product_catalog(spark, root)),
+                              materialize(search_jobs._index(spark, root)))
+        rows = materialize(rec.as_recommendation_rows(rec.recommendation_text(picks), "personalization",
+                                                      run_key=F.lit(f"{folder}/{batch_id}")))
         sinks.write_batch(rows, published, batch_id)
+        return rows
 
-    q = feeds.start_first_eligible_trigger(_history_stream(spark, root, folder), served,
-                                           f"{folder}/triggers", f"{folder}/_ckpt", on_trigger=publish)
-    q.awaitTermination()
+    _trigger_new_users(spark, root, folder, publish)
     return sinks.read_batches(spark, published, schemas.RECOMMENDATION).drop(sinks.BATCH_COLUMN)
 
 

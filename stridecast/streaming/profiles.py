@@ -12,7 +12,10 @@ or double counting events.
   unioned, and one aggregation per product keeps the latest snapshot (by log
   position), the cart count and the latest rating. A cart or metadata event
   re-emits the product; products without a snapshot are never emitted.
-* User intent: clicks get a 5-second watermark and go through two chained
+* User profiles: every micro-batch appends its click counts per user, minute and
+  category. Readers add them up and derive each user's latest closed window, so the
+  profile doesn't depend on how the clicks were split or ordered.
+* Late clicks: clicks get a 5-second watermark and go through two chained
   append-mode aggregations — per (user, category, window), then per (user,
   window) with the top category — so each window is emitted once, when the
   watermark closes it, and clicks arriving after that are dropped.
@@ -26,6 +29,8 @@ from pyspark.sql import functions as F
 from stridecast import schemas
 from stridecast.functions.labels import demand_score, price_sensitivity, stock_trend
 from stridecast.functions.text import clock_text
+from stridecast.operators import hop
+from stridecast.plans.user_profile import WATERMARK_DELAY_MS, profiles_from_slices
 from stridecast.sources import sinks
 
 WATERMARK = "5 seconds"
@@ -34,6 +39,10 @@ WINDOW_SLIDE = "1 minute"
 LOG_ORDER = ("log_offset", "log_partition")
 
 ORDER_STATS, PRODUCT_ORDERS, INTENT_WINDOW = schemas.ORDER_STATS, schemas.PRODUCT_ORDERS, schemas.INTENT_WINDOW
+_LONG = schemas.T.LongType()
+CLICK_MINUTES = schemas.struct_of(("userid", _LONG), ("minute", _LONG), ("category", schemas.T.StringType()),
+                                  *[(name, _LONG) for name in hop.COUNT_COLUMNS])
+NEWEST_CLICK = schemas.struct_of(("ts", _LONG))
 
 
 def _upsert(table: str):
@@ -163,28 +172,21 @@ def read_intent_windows(spark: SparkSession, folder: str) -> DataFrame:
     return sinks.read_batches(spark, f"{folder}/intent", INTENT_WINDOW)
 
 
-def user_profiles_from_tables(spark: SparkSession, folder: str, size_minutes: int = 15,
-                              clock: Column | None = None, history: bool = False) -> DataFrame:
-    """The user profile as the join of the intent windows and order statistics tables.
-
-    With ``history`` every closed window is a profile version; otherwise only
-    each user's latest window.
-    """
-    windows = read_intent_windows(spark, folder).drop(sinks.BATCH_COLUMN)
-    if not history:
-        windows = (windows.groupBy("userid")
-                   .agg(F.max(F.struct("window_end", *[c for c in windows.columns
-                                                        if c not in ("userid", "window_end")])).alias("w"))
-                   .select("userid", "w.*"))
-    orders = read_order_stats(spark, folder)
-    joined = windows.join(orders, "userid", "left")
-    return joined.select(
-        "userid", "window_end", "recent_page_views", "recent_searches", "recent_cart_adds",
-        "active_interest_category", "active_interest_events",
-        F.lit(size_minutes).cast("int").alias("intent_window_minutes"),
-        F.coalesce("total_orders", F.lit(0)).cast("long").alias("total_orders"),
-        F.coalesce("total_purchases", F.lit(0)).cast("long").alias("total_purchases"),
-        F.coalesce("total_returns", F.lit(0)).cast("long").alias("total_returns"),
-        F.coalesce("avg_order_price", F.lit(0.0)).alias("avg_order_price"),
-        F.coalesce("price_sensitivity", F.lit("unknown")).alias("price_sensitivity"),
-        clock_text(clock).alias("updated_at"))
+def start_click_minutes(clicks: DataFrame, folder: str, trigger: dict | None = None):
+    """Append every micro-batch's clicks as counts per user, minute and category."""
+    def append(batch: DataFrame, batch_id: int) -> None:
+        sinks.write_batch(hop.click_slices(batch), f"{folder}/minutes", batch_id)
+        sinks.write_batch(batch.agg(F.max("ts").alias("ts")), f"{folder}/newest", batch_id)
+
+    writer = clicks.writeStream.foreachBatch(append).option("checkpointLocation", f"{folder}/_ckpt/minutes")
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
+
+
+def user_profiles_from_tables(spark: SparkSession, folder: str, clock: Column | None = None) -> DataFrame:
+    """Current user profiles from the click minutes and order statistics tables."""
+    newest = sinks.read_batches(spark, f"{folder}/newest", NEWEST_CLICK).agg(F.max("ts")).first()[0]
+    if newest is None:
+        return spark.createDataFrame([], schemas.USER_PROFILE)
+    slices = (sinks.read_batches(spark, f"{folder}/minutes", CLICK_MINUTES).groupBy("userid", "minute", "category")
+              .agg(*[F.sum(name).alias(name) for name in hop.COUNT_COLUMNS]))
+    return profiles_from_slices(slices, read_order_stats(spark, folder), newest - WATERMARK_DELAY_MS, clock=clock)
