@@ -81,7 +81,8 @@ def active_users(spark: SparkSession, root: str) -> DataFrame:
 
 def lookup_user_profile(spark: SparkSession, root: str) -> DataFrame:
     """Profiles of every user named in the recommendation log."""
-    return up.lookup_user_profile(live_user_profile(spark, root), _t(spark, root, "recommendation_log"))
+    return up.lookup_user_profile(_t(spark, root, "clickstream"), _t(spark, root, "cart_updates"),
+                                  _t(spark, root, "recommendation_log"))
 
 
 # --- product profile and catalog --------------------------------------------
@@ -99,7 +100,9 @@ def latest_product_metadata(spark: SparkSession, root: str) -> DataFrame:
 
 def lookup_product_profile(spark: SparkSession, root: str) -> DataFrame:
     """Profiles of every product named in the cart log."""
-    return pp.lookup_product_profile(live_product_profile(spark, root), _t(spark, root, "cart_updates"))
+    cart = _t(spark, root, "cart_updates")
+    return pp.lookup_product_profile(_t(spark, root, "inventory_updates"), cart, _t(spark, root, "product_metadata"),
+                                     cart.select("productid").distinct())
 
 
 def encode_product_profiles(spark: SparkSession, root: str) -> DataFrame:

@@ -17,6 +17,11 @@ from pyspark.sql import functions as F
 DEFAULT_ORDER = ("log_offset", "log_partition")
 
 
+def of_requested(log: DataFrame, requests: DataFrame, key: str) -> DataFrame:
+    """The log rows whose key is requested; repeated and null requests add nothing."""
+    return log.join(requests.select(key).where(F.col(key).isNotNull()), key, "left_semi")
+
+
 def latest_per_key(log: DataFrame, key: str | Sequence[str],
                    order: Sequence[str] = DEFAULT_ORDER, drop_null_keys: bool = True) -> DataFrame:
     """One row per key: the row that comes last in ``order``, all columns unchanged."""

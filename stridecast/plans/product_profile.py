@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stridecast.functions.labels import demand_score, stock_trend
 from stridecast.functions.text import clock_text
-from stridecast.operators.changelog import latest_per_key
+from stridecast.operators.changelog import latest_per_key, of_requested
 from stridecast.plans.orders import product_orders
 
 PROFILE_COLUMNS = (
@@ -49,10 +49,10 @@ def live_product_profile(inventory: DataFrame, cart: DataFrame, metadata: DataFr
     )
 
 
-def lookup_product_profile(profiles: DataFrame, requests: DataFrame) -> DataFrame:
-    """Profiles of the requested products (exact text ids); misses give no row."""
-    wanted = requests.select("productid").where(F.col("productid").isNotNull())
-    return profiles.join(wanted, "productid", "left_semi")
+def lookup_product_profile(inventory: DataFrame, cart: DataFrame, metadata: DataFrame,
+                           requests: DataFrame) -> DataFrame:
+    """Profiles of the requested products (exact text ids), from their rows alone; misses give no row."""
+    return live_product_profile(*[of_requested(log, requests, "productid") for log in (inventory, cart, metadata)])
 
 
 def encode_messages(df: DataFrame, key: str) -> DataFrame:

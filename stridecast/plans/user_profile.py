@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from stridecast.functions.text import clock_text
 from stridecast.operators import hop
+from stridecast.operators.changelog import of_requested
 from stridecast.plans.orders import user_orders
 
 WATERMARK_DELAY_MS = 5_000
@@ -157,7 +158,10 @@ def valid_users(profiles: DataFrame) -> DataFrame:
     return profiles.where(F.col("price_sensitivity") != "unknown")
 
 
-def lookup_user_profile(profiles: DataFrame, requests: DataFrame) -> DataFrame:
-    """Profiles of the requested users; misses give no row, repeats give one."""
-    wanted = requests.select("userid").where(F.col("userid").isNotNull())
-    return profiles.join(wanted, "userid", "left_semi")
+def lookup_user_profile(clicks: DataFrame, cart: DataFrame, requests: DataFrame) -> DataFrame:
+    """Profiles of the requested users; misses give no row, repeats give one.
+
+    Only their events are profiled, as of the newest click of anyone.
+    """
+    return live_user_profile(of_requested(clicks, requests, "userid"), of_requested(cart, requests, "userid"),
+                             default_as_of(clicks))

@@ -7,6 +7,9 @@ filter pushdown reach the scan.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -45,10 +48,10 @@ def tail_scan(log: DataFrame, lookback: int = 20000, buckets: int = 4096) -> Dat
     aggregates over the two position columns: offsets are bucketed into
     ``buckets`` equal ranges per log partition, bucket counts are summed from
     the top, and the bucket where the running count reaches ``lookback`` is
-    the edge. That one-row-per-log-partition table is materialised; the full
-    rows are then read once, rows below the edge are dropped in the scan's
-    stage, and only the surviving tail (at most ``lookback`` rows plus one
-    bucket per log partition) is shuffled and ranked per bucket.
+    the edge. That one-row-per-log-partition table becomes offset filters of the
+    scan, which reads the full rows of the tail once; only these (at most
+    ``lookback`` rows plus one bucket per log partition) are shuffled and ranked
+    per bucket.
     """
     pos = log.select("log_partition", "log_offset")
     span = pos.groupBy("log_partition").agg(F.min("log_offset").alias("_lo"), F.max("log_offset").alias("_hi"))
@@ -63,7 +66,11 @@ def tail_scan(log: DataFrame, lookback: int = 20000, buckets: int = 4096) -> Dat
             .agg(F.min(F.struct("_b", "_above")).alias("_e"))
             .select("log_partition", F.col("_e._b").alias("_edge"), F.col("_e._above").alias("_kept")))
     edge = materialize(edge.join(span, "log_partition"))
-    tail = log.join(edge, "log_partition").withColumn("_b", bucket).where(F.col("_b") >= F.col("_edge"))
+    # One literal bound per log partition lets Parquet skip older data; it may admit a little of the bucket below.
+    bounds = edge.select("log_partition", F.floor(F.col("_lo") + F.col("_edge") * width - 1).alias("from")).collect()
+    recent = reduce(or_, [(F.col("log_partition") == row["log_partition"]) & (F.col("log_offset") >= row["from"])
+                          for row in bounds], F.lit(False))
+    tail = log.where(recent).join(edge, "log_partition").withColumn("_b", bucket).where(F.col("_b") >= F.col("_edge"))
     order = Window.partitionBy("log_partition", "_b").orderBy(F.col("log_offset").desc())
     kept = (tail.withColumn("_r", F.row_number().over(order))
             .where((F.col("_b") > F.col("_edge")) | (F.col("_r") <= F.lit(lookback) - F.col("_kept"))))
