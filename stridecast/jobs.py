@@ -24,7 +24,7 @@ from stridecast.plans.orders import product_orders as _product_orders
 from stridecast.plans.orders import user_orders as _user_orders
 from stridecast.session import checkpoint_root, materialize, state_folder
 from stridecast.sources import sinks
-from stridecast.sources.logs import read_table, stream_table, table_path, tail_scan
+from stridecast.sources.logs import read_table, table_path, tail_scan
 from stridecast.streaming import landing
 
 
@@ -69,6 +69,23 @@ def live_user_profile(spark: SparkSession, root: str) -> DataFrame:
     return up.live_user_profile(_t(spark, root, "clickstream"), _t(spark, root, "cart_updates"))
 
 
+def _stored(profiles: DataFrame, root: str, name: str, schema) -> DataFrame:
+    """Write profiles as the newest version of their table and return what was written."""
+    spark = profiles.sparkSession
+    table = state_folder(spark, f"{name}-" + hashlib.sha256(root.encode()).hexdigest()[:16])
+    return spark.read.schema(schema).parquet(sinks.write_batch(profiles, table, sinks.next_batch(spark, table)))
+
+
+def store_user_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """Current profile per user, written as the new version of the profile table."""
+    return _stored(live_user_profile(spark, root), root, "user_profiles", schemas.USER_PROFILE)
+
+
+def store_product_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """Current profile per product, written as the new version of the profile table."""
+    return _stored(live_product_profile(spark, root), root, "product_profiles", schemas.PRODUCT_PROFILE)
+
+
 def user_profile_history(spark: SparkSession, root: str) -> DataFrame:
     """Every closed-window profile version of every user."""
     return up.user_profile_history(_t(spark, root, "clickstream"), _t(spark, root, "cart_updates"))
@@ -240,28 +257,20 @@ def tail_scan_cart_updates(spark: SparkSession, root: str) -> DataFrame:
 # --- landing raw messages ---------------------------------------------------
 
 def land_inbound(spark: SparkSession, root: str) -> str:
-    """Land the inbound message batch under ``root`` once; returns the landing folder.
-
-    The landing stream keeps its checkpoint beside its outputs, so calling
-    this again (or after a crash) resumes from the last committed offsets and
-    lands nothing twice.
-    """
+    """Land the inbound messages under ``root`` that are new; returns the landing folder."""
     source = table_path(root, "inbound_messages")
-    out = state_folder(spark, "landing-" + hashlib.sha256(source.encode()).hexdigest()[:16])
-    stream = stream_table(spark, root, "inbound_messages")
-    query = landing.start_landing(stream, out, f"{out}/_checkpoint")
-    query.awaitTermination()
+    out = state_folder(spark, "inbound-" + hashlib.sha256(source.encode()).hexdigest()[:16])
+    landing.land_new(_t(spark, root, "inbound_messages"), out)
     return out
 
 
 def land_inbound_batch(spark: SparkSession, root: str) -> DataFrame:
     """Decode, quarantine and land the inbound batch; per-topic counts."""
-    out = land_inbound(spark, root)
-    return landing.landing_report(_t(spark, root, "inbound_messages"), spark, out)
+    return landing.landing_report(spark, land_inbound(spark, root))
 
 
 def _ingest(spark: SparkSession, root: str, table: str) -> DataFrame:
-    return landing.landed(spark, land_inbound(spark, root), table)
+    return landing.landed(spark, land_inbound(spark, root), table).drop(sinks.BATCH_COLUMN)
 
 
 def ingest_clickstream(spark: SparkSession, root: str) -> DataFrame:

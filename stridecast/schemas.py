@@ -67,6 +67,11 @@ QUARANTINE = _struct(
     ("reason", _S),
 )
 
+LANDED_PLACES = _struct(
+    ("topic", _S), ("log_partition", _I), ("up_to", _L), ("messages", _L), ("decoded", _L),
+    ("quarantined", _L), ("tombstones", _L),
+)
+
 ORDER_STATS = _struct(
     ("userid", _L), ("total_orders", _L), ("total_purchases", _L),
     ("total_returns", _L), ("avg_order_price", _D), ("price_sensitivity", _S))
@@ -101,3 +106,7 @@ RECOMMENDATION = _struct(
     ("run_id", _S), ("userid", _L), ("agent_type", _S), ("recommendation", _S),
     ("timestamp", _S),
 )
+SERVED = _struct(
+    ("userid", _L), ("window_end", T.TimestampType()), ("price_sensitivity", _S),
+    ("active_interest_category", _S), ("qualified_products", _L), ("published", _B), ("productid", _S),
+)

@@ -9,20 +9,37 @@ from __future__ import annotations
 
 from functools import reduce
 from operator import or_
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stridecast import schemas
 from stridecast.session import materialize
+from stridecast.sources import sinks
+
+
+class LiveTables(NamedTuple):
+    """A folder of landed tables and what has been landed and published since.
+
+    Every batch job takes it in place of the folder and then sees both.
+    """
+
+    root: str
+    landed: str
+    published: str
 
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, root: str | LiveTables, name: str) -> DataFrame:
     """Read one landed table under ``root`` with its declared schema."""
+    if isinstance(root, LiveTables):
+        folder = root.published if name == "recommendation_log" else root.landed
+        added = sinks.read_batches(spark, f"{folder}/{name}", schemas.TABLES[name], folder).drop(sinks.BATCH_COLUMN)
+        return read_table(spark, root.root, name).unionByName(added)
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(root, name))
 
 

@@ -44,6 +44,15 @@ def write_batch(df: DataFrame, table_path: str, batch_id: int | str) -> str:
     return folder
 
 
+def write_together(tables: dict[str, DataFrame], folder: str, batch_id: int) -> None:
+    """Write a batch of several tables under ``folder`` with one commit: all of them count, or none."""
+    base, attempt = folder.rstrip("/"), new_attempt()
+    for name, rows in tables.items():
+        rows.write.mode("errorifexists").parquet(f"{base}/{name}/{BATCH_COLUMN}={batch_id}/{ATTEMPT_COLUMN}={attempt}")
+    marker = rows.sparkSession.createDataFrame([(str(batch_id), attempt)], _COMMIT_SCHEMA)
+    marker.coalesce(1).write.mode("errorifexists").parquet(f"{base}/{COMMITS}/{ATTEMPT_COLUMN}={attempt}")
+
+
 def _committed(spark: SparkSession, base: str) -> DataFrame:
     try:
         commits = spark.read.schema(f"{_COMMIT_SCHEMA}, {ATTEMPT_COLUMN} string").parquet(f"{base}/{COMMITS}")
@@ -52,8 +61,11 @@ def _committed(spark: SparkSession, base: str) -> DataFrame:
     return commits.groupBy("b").agg(F.max("a").alias("a"))
 
 
-def read_batches(spark: SparkSession, table_path: str, schema: T.StructType) -> DataFrame:
-    """All committed batches of a table with their ``batch_id``; empty before the first commit."""
+def read_batches(spark: SparkSession, table_path: str, schema: T.StructType, commits: str | None = None) -> DataFrame:
+    """All committed batches of a table with their ``batch_id``; empty before the first commit.
+
+    ``commits`` names the folder of a table that was written together with others.
+    """
     base = table_path.rstrip("/")
     full = T.StructType(list(schema.fields) + [T.StructField(BATCH_COLUMN, T.LongType(), True),
                                                T.StructField(ATTEMPT_COLUMN, T.StringType(), True)])
@@ -61,7 +73,7 @@ def read_batches(spark: SparkSession, table_path: str, schema: T.StructType) ->
         rows = spark.read.schema(full).parquet(base)
     except AnalysisException:
         return spark.createDataFrame([], T.StructType(list(full.fields)[:-1]))
-    latest = _committed(spark, base)
+    latest = _committed(spark, (commits or base).rstrip("/"))
     kept = rows.join(latest, (rows[BATCH_COLUMN].cast("string") == latest["b"]) & (rows[ATTEMPT_COLUMN] == latest["a"]),
                      "left_semi")
     return kept.drop(ATTEMPT_COLUMN)
