@@ -17,10 +17,10 @@ CATALOG_COLUMNS = (
     "productid", "name", "brand", "category", "price", "sale_price", "on_sale", "eff_price",
     "stock", "stock_trend", "demand_score", "avg_rating",
 )
-# Users of a category are spread over one salt per this many users when joined
-# to the products of their category, so a category holding a large share of
-# all users is worked on by proportionally many tasks.
-USERS_PER_SALT = 100_000
+# Pairs of a user and a product that one salt of a category may hold, so that a
+# category of many users, many products or both is worked on by proportionally
+# many tasks.
+PAIRS_PER_SALT = 10_000_000
 
 
 def product_catalog(profiles: DataFrame) -> DataFrame:
@@ -73,31 +73,31 @@ def price_qualified_ranked(catalog: DataFrame, price_sensitivity: str = "medium"
 
 
 def qualified_for_users(profiles: DataFrame, catalog: DataFrame, k: int | None = None,
-                        users_per_salt: int = USERS_PER_SALT) -> DataFrame:
+                        pairs_per_salt: int = PAIRS_PER_SALT) -> DataFrame:
     """Every profiled user's qualifying products in their interest category, ranked.
 
     An equi-join on (category, salt) with the price band as a residual
     condition; qualified_rank restarts per user. Each category gets one salt
-    per ``users_per_salt`` of its users (counted by an aggregate, one row per
-    category), and only its own products are copied once per salt, so a
-    popular category is split however large it grows while small ones stay
-    whole. ``k`` keeps the first k per user, ``None`` the whole list.
+    per ``pairs_per_salt`` of its users times its products (counted by
+    aggregates, one row per category), but no more salts than users. Only its own
+    products are copied once per salt, so a large category is split however it
+    grows while small ones stay whole. ``k`` keeps the first k per user, ``None`` the whole list.
     """
     users = (profiles.select("userid", F.col("active_interest_category").alias("category"),
                              F.lower("price_sensitivity").alias("sensitivity"),
                              F.col("avg_order_price").alias("user_avg"))
              .where(F.col("sensitivity").isin("high", "medium", "low")))
-    # Read twice (salt counts and the join), so computed once.
-    users = materialize(users)
-    salts = (users.groupBy("category").agg(F.count(F.lit(1)).alias("_n"))
-             .select("category", F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(users_per_salt)))
+    products = catalog.where(in_stock()).select("productid", "category", "eff_price", "demand_score")
+    # Both are read twice (salt counts and the join), so computed once.
+    users, products = materialize(users), materialize(products)
+    salts = (users.groupBy("category").agg(F.count(F.lit(1)).alias("_users"))
+             .join(products.groupBy("category").agg(F.count(F.lit(1)).alias("_products")), "category")
+             .select("category", F.least("_users", F.ceil(F.col("_users") * F.col("_products") / F.lit(pairs_per_salt)))
                      .cast("int").alias("_salts")))
     users = (users.join(salts, "category")
              .withColumn("_salt", F.pmod(F.xxhash64("userid"), F.col("_salts")).cast("int"))
              .drop("_salts"))
-    products = (catalog.where(in_stock())
-                .select("productid", "category", "eff_price", "demand_score")
-                .join(salts, "category")
+    products = (products.join(salts, "category")
                 .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
                 .drop("_salts"))
     pairs = (users.join(products, ["category", "_salt"])

@@ -11,6 +11,7 @@ calling a job again resumes from its checkpoint and adds nothing twice.
 from __future__ import annotations
 
 import hashlib
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -167,8 +168,9 @@ def periodic_merchandising(spark: SparkSession, root: str, every: str = "5 minut
         from stridecast.plans.merchandising import merchandising_report
         return merchandising_report(promotion_candidates(product_catalog(profiles.read_product_profiles(s, table))))
 
-    q = feeds.start_scheduled(changes, report, f"{folder}/reports", f"{folder}/_ckpt", every, trigger_once=True)
-    q.awaitTermination()
+    # Changes that come too early stay with the stream until the next report is due.
+    if feeds.is_due(spark, f"{folder}/reports", every):
+        _wait(feeds.start_scheduled(changes, report, f"{folder}/reports", f"{folder}/_ckpt", every, trigger_once=True))
     schema = schemas.struct_of(*[(f.name, f.dataType) for f in schemas.RECOMMENDATION.fields],
                                ("as_of", schemas.T.TimestampType()))
     return sinks.read_batches(spark, f"{folder}/reports", schema).drop(sinks.BATCH_COLUMN)
@@ -177,13 +179,13 @@ def periodic_merchandising(spark: SparkSession, root: str, every: str = "5 minut
 def periodic_metrics(spark: SparkSession, root: str, every: str = "15 seconds") -> DataFrame:
     """The monitoring snapshot recomputed on an interval, appended as a time series."""
     folder = _folder(spark, root, "periodic-metrics")
-    changes = stream_table(spark, root, "recommendation_log")
+    changes = reduce(DataFrame.unionByName, [stream_table(spark, root, name).select("log_offset") for name in jobs.LOGS])
 
     def report(s: SparkSession) -> DataFrame:
         return jobs.metrics_snapshot(s, root)
 
-    q = feeds.start_scheduled(changes, report, f"{folder}/series", f"{folder}/_ckpt", every, trigger_once=True)
-    q.awaitTermination()
+    if feeds.is_due(spark, f"{folder}/series", every):
+        _wait(feeds.start_scheduled(changes, report, f"{folder}/series", f"{folder}/_ckpt", every, trigger_once=True))
     schema = schemas.struct_of(("metric", schemas._S), ("labels", schemas.T.MapType(schemas._S, schemas._S)),
                                ("value", schemas._D), ("as_of", schemas.T.TimestampType()))
     return sinks.read_batches(spark, f"{folder}/series", schema).drop(sinks.BATCH_COLUMN)

@@ -30,11 +30,11 @@ def test_odd_rows(spark, odd, name, reference):
 
 
 def test_guardrail_lists_do_not_depend_on_salting(spark, sf001):
-    """One salt per few users splits every category many ways; the lists stay the same."""
+    """One salt per few pairs splits every category many ways; the lists stay the same."""
     from stridecast.plans import catalog
     profiles = jobs.live_user_profile(spark, sf001)
     products = jobs.product_catalog(spark, sf001)
-    whole = catalog.qualified_for_users(profiles, products, users_per_salt=10**9)
-    split = catalog.qualified_for_users(profiles, products, users_per_salt=3)
+    whole = catalog.qualified_for_users(profiles, products, pairs_per_salt=10**12)
+    split = catalog.qualified_for_users(profiles, products, pairs_per_salt=50)
     a, b = sorted(tuple(r) for r in whole.collect()), sorted(tuple(r) for r in split.collect())
     assert a == b and len(a) > 0
