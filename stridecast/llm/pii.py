@@ -21,7 +21,7 @@ MALE = r"Mr|Herrn?|Monsieur|Señor|Sr|господин"
 FEMALE = r"Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|госпожа"
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
-    "secret": r"(?i:password|passwd|pwd|token|secret|api[_-]?key)[\"']?[ \t]{0,3}[=:][ \t]{0,3}[\"']?[A-Za-z0-9_/+-]{8,}+",
+    "secret": r"(?i:password|passwd|pwd|token|secret|api[_-]?key)[\"']?[ \t]{0,3}[=:][ \t]{0,3}[\"']?(?=[_/+-]*+[A-Za-z0-9])[A-Za-z0-9_/+-]{8,}+",
     "iban": r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
     "ip": r"(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![0-9A-Za-z]|\.[0-9])",
     "ssn": r"[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9A-Za-z-])",
@@ -115,7 +115,8 @@ def surrogate(kind: Column, value: Column, attempt: Column, key: str) -> Column:
                                                   for at in (1, 5, 9, 13)]))
             .when(kind == "name", F.concat(F.left(value, F.lit(2)),
                                            F.when(value.contains(" "), F.concat_ws(" ", given, family)).otherwise(family)))
-            .otherwise(redrawn))
+            # A secret grows with every attempt, so one with few letters and digits finds a free surrogate too.
+            .otherwise(F.concat(redrawn, F.substring(digest, F.lit(1), attempt))))
 
 
 def in_format_of(kind: Column, entity: Column, value: Column) -> Column:

@@ -177,6 +177,16 @@ def test_personal_data_gets_consistent_distinct_surrogates(spark, docs):
     assert replace_personal_data(docs, "key").count() == len(ODD_TEXTS)
 
 
+def test_blank_form_fields_stay_as_they_are(spark):
+    # Made-up form fields; the last ones have a single digit to draw anew.
+    blank = ["Password: ________", "token = --------", "secret=/+/+/+/+/+"]
+    short = [f"token: _______{i}" for i in range(10)]
+    table = spark.createDataFrame(list(enumerate(blank + short)), "doc_id long, text string")
+    new = {r.doc_id: r.text for r in replace_personal_data(table, "key").collect()}
+    assert [new[i] for i in range(3)] == blank
+    assert len({new[i] for i in range(3, 13)} - set(short)) == 10
+
+
 def test_urls_follow_the_longest_rule_else_the_classifier(spark):
     rules = [("com/", "allow"), ("bad.com/x/", "block"), ("net/es/", "block")]
     urls = ["https://BAD.com/x/1?q", "http://www.bad.com/y", "ftp://a.net/es/", None, "no scheme", "http://a.com", "http://xcom/", "http://b.org/es/1"]
