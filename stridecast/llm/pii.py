@@ -6,6 +6,11 @@ values of the same kind, script, gender and format. A value gets the same surrog
 wherever it occurs, however it is written; no two values share one, and none is a
 value that occurs in the texts. Who holds the key can repeat the assignment.
 
+Phone numbers are found with a country code, with a leading 0 or as ten digits, so a
+bare ten-digit number of another kind may be taken for one. A secret is whatever follows
+"password:", "token=" and the like, unless it is a blank to fill in. Names without a form
+of address before them are not looked for.
+
 Everything is done by Spark's own expressions.
 """
 
@@ -19,15 +24,33 @@ from stridecast.session import materialize
 
 MALE = r"Mr|Herrn?|Monsieur|Señor|Sr|господин"
 FEMALE = r"Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|госпожа"
+# A name's capitalised words and initials, without a possessive s, and the small words between them.
+NAME_PART = r"\p{Lu}(?:\.|[\p{L}\p{M}]++(?:['’-](?![sS](?![\p{L}\p{M}]))[\p{L}\p{M}]++)*+)"
+PARTICLES = r"(?:(?:van|von|de[lnr]?|della|di|da|dos|du|la|le|zu[mr]?|ten|ter|bin|ibn|al|el|y) ){0,3}"
+SECRET_KEY = r"(?i:password|passwd|pwd|token|secret|api[_-]?key)[\"']?[ \t]*+[=:][ \t]*+[\"']?"
+PHONES = [
+    # 212-555-0187, 1-800-555-0199, 8 (495) 123-45-67
+    r"(?:(?:\+[0-9]{1,3}|[18])[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-](?:[0-9]{4}|[0-9]{2}[ .-][0-9]{2})",
+    # +15551234567, +49 30 1234567, 0044 (0)20 7946 0958
+    r"(?:\+|00)[1-9][0-9]{0,2}[ .-]?(?:\([0-9]{1,5}\) ?)?[0-9](?:[ ./-]?[0-9]){5,12}",
+    # 01 23 45 67 89
+    r"0[1-9](?:(?: [0-9]{2}){4}|(?:\.[0-9]{2}){4}|(?:-[0-9]{2}){4})",
+    # 030 1234567, (0171) 123 4567, 089/12 34 56 78
+    r"\(?0[1-9][0-9]{1,4}\)?[ /-]{1,3}(?:[0-9]{3,4}[ -]?[0-9]{3,5}|[0-9]{2}(?:[ -]?[0-9]{2}){2,4})",
+    # 5551234567, 15551234567, 0301234567
+    r"(?:1?[2-9][0-9]{9}|0[1-9][0-9]{8,9})",
+]
+COUNTRY_CODE = "(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[2-9][0-9]{2})"
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
-    "secret": r"(?i:password|passwd|pwd|token|secret|api[_-]?key)[\"']?[ \t]{0,3}[=:][ \t]{0,3}[\"']?(?=[_/+-]*+[A-Za-z0-9])[A-Za-z0-9_/+-]{8,}+",
+    "secret": SECRET_KEY + r"""(?:(?<=")[^"\n]*[\p{L}\p{N}][^"\n]*(?="|$)|(?<=')[^'\n]*[\p{L}\p{N}][^'\n]*(?='|$)"""
+              r"""|[^\s"']*[\p{L}\p{N}][^\s"'.,;:)]*)""",
     "iban": r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
     "ip": r"(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![0-9A-Za-z]|\.[0-9])",
     "ssn": r"[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9A-Za-z-])",
-    "phone": r"(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9A-Za-z])",
+    "phone": "(?:" + "|".join(PHONES) + ")(?![0-9A-Za-z])",
     "card": r"[0-9]{4}(?:[ -]?[0-9]{4}){2}[ -]?[0-9]{1,7}(?![0-9A-Za-z])",
-    "name": rf"(?:{FEMALE}|{MALE})\.? \p{{Lu}}[\p{{L}}'-]++(?: \p{{Lu}}[\p{{L}}'-]++)?",
+    "name": rf"(?:{FEMALE}|{MALE})\.? (?:(?:Dr|Prof)\.? ){{0,2}}{PARTICLES}{NAME_PART}(?: {PARTICLES}{NAME_PART}){{0,5}}",
 }
 # An entity starts where no word is under way.
 ENTITY = r"(?<![A-Za-z0-9_.%+-])(?:" + "|".join(PATTERNS.values()) + ")"
@@ -53,9 +76,13 @@ def entity_type(entity: Column) -> Column:
 def canonical(kind: Column, entity: Column) -> Column:
     """One spelling for all ways to write the same value."""
     alphanumeric = F.regexp_replace(entity, "[^A-Za-z0-9]", "")
+    digits = F.regexp_replace(entity, "[^0-9]", "")
+    # A phone number counts without its country code and the 0, 1 or 8 dialled before it within a country.
+    national = (F.when(entity.rlike(r"^(?:\+|00)"), F.regexp_replace(digits, f"^(?:00)?{COUNTRY_CODE}0?", ""))
+                .otherwise(F.regexp_replace(digits, "^(?:0|[18](?=[0-9]{10}$))", "")))
     return (F.when(kind == "email", F.lower(entity))
-            .when(kind == "phone", F.right(F.regexp_replace(entity, "[^0-9]", ""), F.lit(10)))
-            .when(kind == "secret", F.regexp_extract(entity, "[A-Za-z0-9_/+-]+$", 0))
+            .when(kind == "phone", national)
+            .when(kind == "secret", F.regexp_replace(entity, f"^{SECRET_KEY}", ""))
             .when(kind == "name", F.concat(F.when(entity.rlike(rf"^(?:{FEMALE})\b"), "f:").otherwise("m:"),
                                            F.lower(F.regexp_replace(entity, r"^\S+ ", ""))))
             .when(kind == "ip", entity)
@@ -93,7 +120,8 @@ def _with_check_digit(number: Column) -> Column:
 def surrogate(kind: Column, value: Column, attempt: Column, key: str) -> Column:
     """Canonical surrogate of a canonical value, drawn from a keyed digest."""
     digest = F.sha2(F.concat_ws("|", F.lit(key), kind, value, attempt.cast("string"), F.lit(key)), 256)
-    redrawn = _redrawn(value, digest)
+    # Only ASCII letters are drawn anew, so a secret's other letters become such first.
+    redrawn = _redrawn(F.when(kind == "secret", F.regexp_replace(value, r"[^\x00-\x7F]", "x")).otherwise(value), digest)
     script = F.when(value.rlike(r"\p{IsCyrillic}"), "cyrillic").otherwise("latin")
 
     def pick(choices: dict, group: Column, at: int) -> Column:
@@ -107,7 +135,7 @@ def surrogate(kind: Column, value: Column, attempt: Column, key: str) -> Column:
     family = F.initcap(F.concat(*[pick(SYLLABLES, script, at) for at in (5, 9, 13, 17, 21)]))
     return (F.when(kind == "email", F.concat(F.substring_index(redrawn, "@", 1), F.lit("@"), F.substring(digest, 1, 6),
                                              F.lit(".example.org")))
-            .when(kind == "phone", F.concat((_hex_number(digest, 1) % 8 + 2).cast("string"), F.substring(redrawn, 2, 9)))
+            .when(kind == "phone", F.concat((_hex_number(digest, 1) % 8 + 2).cast("string"), F.substring(redrawn, 2, 40)))
             .when(kind == "card", _with_check_digit(F.concat(F.left(value, F.lit(1)), F.substring(redrawn, 2, 40))))
             .when(kind == "ssn", F.concat(F.lit("9"), F.substring(redrawn, 2, 8)))
             .when(kind == "iban", F.concat(F.left(value, F.lit(2)), F.substring(redrawn, 3, 40)))
@@ -121,15 +149,15 @@ def surrogate(kind: Column, value: Column, attempt: Column, key: str) -> Column:
 
 def in_format_of(kind: Column, entity: Column, value: Column) -> Column:
     """Write a canonical surrogate the way the entity was written."""
-    # A phone number's country code is kept; the canonical value holds the last ten digits.
-    head = F.when(kind == "phone", F.length(F.regexp_replace(entity, "[^0-9]", "")) - 10).otherwise(0)
+    # What is dialled before the national number is kept.
+    head = F.when(kind == "phone", F.length(F.regexp_replace(entity, "[^0-9]", "")) - F.length(value)).otherwise(0)
 
     def place(sign: Column, i: Column) -> Column:
         before = F.length(F.regexp_replace(F.substring(entity, F.lit(1), i), "[^A-Za-z0-9]", "")) - head
         return F.when(sign.rlike("[A-Za-z0-9]") & (before >= 0), F.substring(value, before + 1, F.lit(1))).otherwise(sign)
 
     return (F.when(kind.isin("email", "ip"), value)
-            .when(kind == "secret", F.concat(F.regexp_replace(entity, "[A-Za-z0-9_/+-]+$", ""), value))
+            .when(kind == "secret", F.concat(F.regexp_extract(entity, f"^{SECRET_KEY}", 0), value))
             .when(kind == "name", F.concat(F.regexp_extract(entity, r"^\S+ ", 0), F.substring(value, 3, 99)))
             .otherwise(F.array_join(F.transform(F.split(entity, ""), place), "")))
 

@@ -187,6 +187,28 @@ def test_blank_form_fields_stay_as_they_are(spark):
     assert len({new[i] for i in range(3, 13)} - set(short)) == 10
 
 
+# Made-up phone numbers, names and secrets, each with what must not remain of it.
+FORMS = [
+    ("Call +15551234567 now", "5551234567"), ("Call 1-800-555-0199.", "800-555-0199"), ("Tel. +49 30 1234567", "30 1234567"),
+    ("Tél. 01 23 45 67 89", "23 45 67 89"), ("(030) 1234567", "1234567"), ("5551234567", "5551234567"),
+    ("+44 (0)20 7946 0958", "7946"), ("8 (495) 123-45-67", "123-45"),
+    ("Frau Anna Maria Schmidt kam", "Anna|Maria|Schmidt"), ("Mr. John F. Kennedy's car", "John|F\\.|Kennedy"),
+    ("Herr Ludwig van Beethoven", "Ludwig|Beethoven"),
+    ("password: hunter2", "hunter2"), ("pwd=p@ss!w0rd, then", "p@ss|w0rd"), ('"password": "blue horse 7"', "blue|horse"),
+    ("Password: пароль1", "пароль"),
+]
+
+
+def test_personal_data_is_found_in_every_usual_form(spark):
+    plain = ["On 01.02.2024 12:30 or 2024-01-02", "1700000000 of 12 345 678", "Order 12345-678"]
+    table = spark.createDataFrame(list(enumerate([text for text, _ in FORMS] + plain)), "doc_id long, text string")
+    new = {r.doc_id: r.text for r in replace_personal_data(table, "key").collect()}
+    assert [(text, new[i]) for i, (text, gone) in enumerate(FORMS) if re.search(gone, new[i])] == []
+    assert [new[len(FORMS) + i] for i in range(len(plain))] == plain
+    # One number written for callers from abroad and from within the country.
+    assert re.sub(r"\D", "", new[2])[2:] == re.sub(r"\D", "", new[4])[1:]
+
+
 def test_urls_follow_the_longest_rule_else_the_classifier(spark):
     rules = [("com/", "allow"), ("bad.com/x/", "block"), ("net/es/", "block")]
     urls = ["https://BAD.com/x/1?q", "http://www.bad.com/y", "ftp://a.net/es/", None, "no scheme", "http://a.com", "http://xcom/", "http://b.org/es/1"]
