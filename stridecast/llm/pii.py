@@ -8,8 +8,11 @@ value that occurs in the texts. Who holds the key can repeat the assignment.
 
 Phone numbers are found with a country code, with a leading 0 or as ten digits, so a
 bare ten-digit number of another kind may be taken for one. A secret is whatever follows
-"password:", "token=" and the like, unless it is a blank to fill in. Names without a form
-of address before them are not looked for.
+"password:", "token=" and the like, unless it is a blank to fill in.
+
+Names are detected after a form of address. Given names and surnames have surrogates of
+their own, so "Mr. Karl Weber" and "Mr. Weber" stay recognizable as one person, and every
+other mention of a detected name in the same text is replaced too, with its initials.
 
 Everything is done by Spark's own expressions.
 """
@@ -24,9 +27,13 @@ from stridecast.session import materialize
 
 MALE = r"Mr|Herrn?|Monsieur|Señor|Sr|господин"
 FEMALE = r"Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|госпожа"
-# A name's capitalised words and initials, without a possessive s, and the small words between them.
-NAME_PART = r"\p{Lu}(?:\.|[\p{L}\p{M}]++(?:['’-](?![sS](?![\p{L}\p{M}]))[\p{L}\p{M}]++)*+)"
+LETTER = r"[\p{L}\p{M}]"
+# A name's capitalised words without a possessive s, its initials, and the small words between them.
+NAME_WORD = rf"\p{{Lu}}{LETTER}++(?:['’-](?![sS](?!{LETTER})){LETTER}++)*+"
+INITIAL = r"\p{Lu}\."
 PARTICLES = r"(?:(?:van|von|de[lnr]?|della|di|da|dos|du|la|le|zu[mr]?|ten|ter|bin|ibn|al|el|y) ){0,3}"
+ADDRESS = rf"(?:{FEMALE}|{MALE})\.? (?:(?:Dr|Prof)\.? ){{0,2}}"
+NAME = rf"{ADDRESS}{PARTICLES}(?:{NAME_WORD}|{INITIAL})(?: {PARTICLES}(?:{NAME_WORD}|{INITIAL})){{0,5}}"
 SECRET_KEY = r"(?i:password|passwd|pwd|token|secret|api[_-]?key)[\"']?[ \t]*+[=:][ \t]*+[\"']?"
 PHONES = [
     # 212-555-0187, 1-800-555-0199, 8 (495) 123-45-67
@@ -50,22 +57,46 @@ PATTERNS = {
     "ssn": r"[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9A-Za-z-])",
     "phone": "(?:" + "|".join(PHONES) + ")(?![0-9A-Za-z])",
     "card": r"[0-9]{4}(?:[ -]?[0-9]{4}){2}[ -]?[0-9]{1,7}(?![0-9A-Za-z])",
-    "name": rf"(?:{FEMALE}|{MALE})\.? (?:(?:Dr|Prof)\.? ){{0,2}}{PARTICLES}{NAME_PART}(?: {PARTICLES}{NAME_PART}){{0,5}}",
 }
 # An entity starts where no word is under way.
-ENTITY = r"(?<![A-Za-z0-9_.%+-])(?:" + "|".join(PATTERNS.values()) + ")"
-
-# Given names by script and gender, and the syllables that family names are made of.
-GIVEN_NAMES = {
-    ("latin", "female"): ["Alma", "Berta", "Carla", "Dora", "Elisa", "Frida", "Greta", "Helena"],
-    ("latin", "male"): ["Adam", "Bruno", "Carlo", "David", "Emil", "Felix", "Gustav", "Hugo"],
-    ("cyrillic", "female"): ["Анна", "Вера", "Дарья", "Елена", "Ирина", "Мария", "Нина", "Ольга"],
-    ("cyrillic", "male"): ["Антон", "Борис", "Вадим", "Денис", "Иван", "Максим", "Олег", "Роман"],
-}
+START = r"(?<![A-Za-z0-9_.%+-])"
+VALUE = START + "(?:" + "|".join(PATTERNS.values()) + ")"
+ENTITY = f"{VALUE}|{START}{NAME}"
+
+# The syllables that names are made of, and how given names end by script and gender.
 SYLLABLES = {
     "latin": ["ba", "de", "fi", "go", "hu", "ka", "le", "mi", "no", "pu", "ra", "se", "ti", "vo", "wu", "za"],
     "cyrillic": ["ба", "де", "фи", "го", "ху", "ка", "ле", "ми", "но", "пу", "ра", "се", "ти", "во", "ву", "за"],
 }
+GIVEN_ENDINGS = {"latin-f": "lina", "latin-m": "bert", "cyrillic-f": "лина", "cyrillic-m": "мир"}
+
+
+def name_parts(text: Column) -> Column:
+    """The words of all names after a form of address: kind, lower-case word, value and spelling."""
+    def parts(name: Column) -> Column:
+        words = F.regexp_extract_all(F.regexp_replace(name, f"^{ADDRESS}", ""), F.lit(NAME_WORD), F.lit(0))
+        gender = F.when(name.rlike(rf"^(?:{FEMALE})\b"), "f:").otherwise("m:")
+
+        def part(word: Column, i: Column) -> Column:
+            last = i == F.size(words) - 1
+            return F.struct(F.when(last, "surname").otherwise("given").alias("kind"), F.lower(word).alias("word"),
+                            F.concat(F.when(last, "").otherwise(gender), F.lower(word)).alias("value"), word.alias("written"))
+        return F.transform(words, part)
+    # Given names come first, so "Mr. Karl" is the Karl of "Mr. Karl Weber".
+    return F.sort_array(F.array_distinct(F.flatten(F.transform(
+        F.regexp_extract_all(text, F.lit(START + NAME), F.lit(0)), parts))))
+
+
+def entity_pattern(text: Column, names: Column) -> Column:
+    """Pattern of all that is replaced in a text: values, the words of its names, and initials beside those."""
+    spellings = F.flatten(F.transform(names["written"], lambda word: F.array(word, F.upper(word), F.initcap(word))))
+    # Longer names come before those they begin with; without any, nothing fits.
+    name = F.concat(F.lit("(?:"), F.array_join(F.sort_array(F.array_union(spellings, F.array(F.lit("(?!)"))), False), "|"),
+                    F.lit(rf")(?!{LETTER}|[0-9_])"))
+    named = F.concat(F.lit(rf"{VALUE}|(?<!{LETTER}|[0-9_])(?:"), name,
+                     F.lit(rf"|{INITIAL}(?= ?(?:{INITIAL} ?){{0,3}}{PARTICLES}"), name,
+                     F.lit(rf")|(?<=(?:{FEMALE}|{MALE}|Dr|Prof)\.? ){INITIAL}|(?<="), name, F.lit(rf" ){INITIAL})"))
+    return F.when(text.rlike(START + NAME), named).otherwise(F.lit(VALUE))
 
 
 def entity_type(entity: Column) -> Column:
@@ -83,8 +114,7 @@ def canonical(kind: Column, entity: Column) -> Column:
     return (F.when(kind == "email", F.lower(entity))
             .when(kind == "phone", national)
             .when(kind == "secret", F.regexp_replace(entity, f"^{SECRET_KEY}", ""))
-            .when(kind == "name", F.concat(F.when(entity.rlike(rf"^(?:{FEMALE})\b"), "f:").otherwise("m:"),
-                                           F.lower(F.regexp_replace(entity, r"^\S+ ", ""))))
+            .when(kind == "initial", F.lower(F.left(entity, F.lit(1))))
             .when(kind == "ip", entity)
             .otherwise(F.upper(alphanumeric)))
 
@@ -117,22 +147,31 @@ def _with_check_digit(number: Column) -> Column:
     return F.concat(F.reverse(body), ((10 - total % 10) % 10).cast("string"))
 
 
+def _syllables(name: Column) -> Column:
+    return F.when(name.rlike(r"\p{IsCyrillic}"), F.array(*map(F.lit, SYLLABLES["cyrillic"]))).otherwise(
+        F.array(*map(F.lit, SYLLABLES["latin"])))
+
+
+def first_syllable(name: Column, key: str) -> Column:
+    """How the surrogate of a given name begins: by the name's initial, so that a lone initial can follow it."""
+    initial = F.left(name, F.lit(1))
+    others = F.filter(_syllables(name), lambda syllable: ~syllable.startswith(initial))
+    return F.get(others, _hex_number(F.sha2(F.concat_ws("|", F.lit(key), initial, F.lit(key)), 256), 1) % F.size(others))
+
+
 def surrogate(kind: Column, value: Column, attempt: Column, key: str) -> Column:
     """Canonical surrogate of a canonical value, drawn from a keyed digest."""
     digest = F.sha2(F.concat_ws("|", F.lit(key), kind, value, attempt.cast("string"), F.lit(key)), 256)
     # Only ASCII letters are drawn anew, so a secret's other letters become such first.
     redrawn = _redrawn(F.when(kind == "secret", F.regexp_replace(value, r"[^\x00-\x7F]", "x")).otherwise(value), digest)
-    script = F.when(value.rlike(r"\p{IsCyrillic}"), "cyrillic").otherwise("latin")
 
-    def pick(choices: dict, group: Column, at: int) -> Column:
-        lists = F.create_map(*[x for k, v in choices.items()
-                               for x in (F.lit(k), F.array(*[F.lit(item) for item in v]))])
-        chosen = lists[group]
-        return F.get(chosen, _hex_number(digest, at) % F.size(chosen))
+    def syllables(count: Column) -> Column:
+        known = _syllables(value)
+        return F.array_join(F.transform(F.split(F.substring(digest, F.lit(1), count), ""),
+                                        lambda digit: F.get(known, F.conv(digit, 16, 10).cast("int"))), "")
 
-    given = pick({f"{script}-{gender[0]}": v for (script, gender), v in GIVEN_NAMES.items()},
-                 F.concat_ws("-", script, F.left(value, F.lit(1))), 1)
-    family = F.initcap(F.concat(*[pick(SYLLABLES, script, at) for at in (5, 9, 13, 17, 21)]))
+    ending = F.create_map(*[F.lit(x) for pair in GIVEN_ENDINGS.items() for x in pair])[
+        F.concat(F.when(value.rlike(r"\p{IsCyrillic}"), "cyrillic-").otherwise("latin-"), F.left(value, F.lit(1)))]
     return (F.when(kind == "email", F.concat(F.substring_index(redrawn, "@", 1), F.lit("@"), F.substring(digest, 1, 6),
                                              F.lit(".example.org")))
             .when(kind == "phone", F.concat((_hex_number(digest, 1) % 8 + 2).cast("string"), F.substring(redrawn, 2, 40)))
@@ -141,9 +180,10 @@ def surrogate(kind: Column, value: Column, attempt: Column, key: str) -> Column:
             .when(kind == "iban", F.concat(F.left(value, F.lit(2)), F.substring(redrawn, 3, 40)))
             .when(kind == "ip", F.concat_ws(".", *[(_hex_number(digest, at) % 223 + 1).cast("string")
                                                   for at in (1, 5, 9, 13)]))
-            .when(kind == "name", F.concat(F.left(value, F.lit(2)),
-                                           F.when(value.contains(" "), F.concat_ws(" ", given, family)).otherwise(family)))
-            # A secret grows with every attempt, so one with few letters and digits finds a free surrogate too.
+            # Names and secrets grow with every attempt, so there is always a free surrogate.
+            .when(kind == "surname", syllables(attempt + 5))
+            .when(kind == "given", F.concat(F.left(value, F.lit(2)), first_syllable(F.substring(value, 3, 99), key),
+                                            syllables(attempt + 2), ending))
             .otherwise(F.concat(redrawn, F.substring(digest, F.lit(1), attempt))))
 
 
@@ -158,7 +198,9 @@ def in_format_of(kind: Column, entity: Column, value: Column) -> Column:
 
     return (F.when(kind.isin("email", "ip"), value)
             .when(kind == "secret", F.concat(F.regexp_extract(entity, f"^{SECRET_KEY}", 0), value))
-            .when(kind == "name", F.concat(F.regexp_extract(entity, r"^\S+ ", 0), F.substring(value, 3, 99)))
+            .when(kind == "initial", F.concat(F.upper(value), F.lit(".")))
+            .when(kind.isin("given", "surname"), F.when(entity == F.upper(entity), F.upper(F.regexp_replace(value, "^[fm]:", "")))
+                  .otherwise(F.initcap(F.regexp_replace(value, "^[fm]:", ""))))
             .otherwise(F.array_join(F.transform(F.split(entity, ""), place), "")))
 
 
@@ -184,24 +226,32 @@ def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", tex
     """Replace the personal data of each text by surrogates.
 
     Returns one row per input row: doc_id, text and n_replaced. Texts without personal
-    data, empty and null ones come back as they are. Repeated rows are treated alike.
+    data, empty and null ones come back as they are. Each word of a name counts as one. Repeated rows are treated alike.
     An empty table gives an empty result. Other columns are not read.
     """
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     has_entity = F.coalesce(F.col("text").rlike(ENTITY), F.lit(False))
     found = materialize(texts.where(has_entity)
                         .withColumn("row", F.monotonically_increasing_id())
-                        .withColumn("entities", F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0))))
-    places = (found.select("row", F.posexplode("entities").alias("place", "entity"))
-              .withColumn("kind", entity_type(F.col("entity")))
-              .withColumn("value", canonical(F.col("kind"), F.col("entity")))
-              .withColumn("same", F.struct("kind", "value")))
-    table = assign_surrogates(places, key).select(F.struct("kind", "value").alias("same"), "surrogate")
+                        .withColumn("names", name_parts(F.col("text")))
+                        .withColumn("entities", F.regexp_extract_all(
+                            "text", entity_pattern(F.col("text"), F.col("names")), F.lit(0))))
+    part = F.get(F.filter("names", lambda name: name["word"] == F.lower(F.col("entity"))), 0)
+    places = (found.select("row", "names", F.posexplode("entities").alias("place", "entity"))
+              .withColumn("part", part)
+              .withColumn("kind", F.coalesce(F.col("part.kind"), F.when(F.col("entity").rlike(f"^{INITIAL}$"), "initial"),
+                                             entity_type(F.col("entity"))))
+              .withColumn("value", F.coalesce(F.col("part.value"), canonical(F.col("kind"), F.col("entity"))))
+              .select("row", "place", "entity", "kind", "value", F.struct("kind", "value").alias("same")))
+    table = assign_surrogates(places.where("kind <> 'initial'"), key).select(F.struct("kind", "value").alias("same"), "surrogate")
+    new = F.coalesce("surrogate", F.left(first_syllable(F.col("value"), key), F.lit(1)))
     written = attach(places, table, "same").select(
-        "row", F.struct("place", in_format_of(F.col("kind"), F.col("entity"), F.col("surrogate")).alias("new")).alias("new"))
+        "row", F.struct("place", in_format_of(F.col("kind"), F.col("entity"), new).alias("new")).alias("new"))
     by_row = written.groupBy("row").agg(F.array_sort(F.collect_list("new")).alias("new"))
-    between = F.split("text", ENTITY, -1)
-    replaced = found.join(by_row, "row").select(
+    between = F.split("text", entity_pattern(F.col("text"), F.col("names")), -1)
+    # A form of address may stand before nothing that is replaced.
+    none = F.array().cast("array<struct<place:int,new:string>>")
+    replaced = found.join(by_row, "row", "left").withColumn("new", F.coalesce("new", none)).select(
         "doc_id", F.array_join(F.zip_with(between, "new.new", lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
         .alias("text"), F.size("new").alias("n_replaced"))
     return texts.where(~has_entity).withColumn("n_replaced", F.lit(0)).unionByName(replaced)

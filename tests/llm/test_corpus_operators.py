@@ -209,6 +209,21 @@ def test_personal_data_is_found_in_every_usual_form(spark):
     assert re.sub(r"\D", "", new[2])[2:] == re.sub(r"\D", "", new[4])[1:]
 
 
+def test_short_forms_of_a_name_follow_the_full_one(spark):
+    # Made-up letters about made-up people.
+    texts = ["Mr. Karl Weber came. Mr. Weber's car. Later Weber left, K. Weber and Karl too; WEBER! Webern stays.",
+             "Frau Anna-Maria Weber; Anna stays, Anna-Maria goes.", "Weber grills need no title.", "Mr. B. and Mrs. Karl B. met."]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    new = {r.doc_id: r.text for r in replace_personal_data(table, "key").collect()}
+    given, surname = re.match(r"Mr\. (\w+) (\w+) came", new[0]).groups()
+    assert new[0] == (f"Mr. {given} {surname} came. Mr. {surname}'s car. Later {surname} left, {given[0]}. {surname} and "
+                      f"{given} too; {surname.upper()}! Webern stays.")
+    assert {given, surname}.isdisjoint({"Karl", "Weber"}) and given[0] != "K"
+    other = re.fullmatch(r"Frau (\w+) (\w+); Anna stays, (\w+) goes\.", new[1]).groups()
+    assert other[1] == surname and other[0] == other[2] != given
+    assert new[2] == texts[2] and not re.search(r"B\.|Karl", new[3])
+
+
 def test_urls_follow_the_longest_rule_else_the_classifier(spark):
     rules = [("com/", "allow"), ("bad.com/x/", "block"), ("net/es/", "block")]
     urls = ["https://BAD.com/x/1?q", "http://www.bad.com/y", "ftp://a.net/es/", None, "no scheme", "http://a.com", "http://xcom/", "http://b.org/es/1"]
