@@ -144,7 +144,7 @@ def nearest_by_vector(vecs: DataFrame, k: int = TOP_K, groups: DataFrame | None
 
 
 def approx_nearest_by_vector(vecs: DataFrame, k: int = TOP_K, cluster_rows: int = 1024,
-                             probes: int = 3) -> DataFrame:
+                             probes: int | None = None) -> DataFrame:
     rows = vectors.usable(vecs, "embedding", 64)
     hits = vectors.approx_top_k_cosine(rows, k, key="productid", vec="embedding",
                                        cluster_rows=cluster_rows, probes=probes)

@@ -1,5 +1,7 @@
 """Documents, index summary, vector neighbours and unserved users."""
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -57,6 +59,25 @@ def test_approximate_recall(spark, sf001):
     assert full / len(truth) >= 0.99
 
 
+def sampled_recall(spark, **settings):
+    """Recall over 500 of 6,000 made-up vectors in 240 clusters."""
+    rng = np.random.default_rng(3)
+    vecs = rng.normal(size=(6_000, 12)) @ rng.normal(size=(12, 64)) + 0.3 * rng.normal(size=(6_000, 64))
+    vecs = (vecs / np.linalg.norm(vecs, axis=1, keepdims=True)).astype(np.float32)
+    table = spark.createDataFrame(pd.DataFrame({"productid": np.arange(len(vecs)).astype(str), "embedding": list(vecs)}),
+                                  "productid string, embedding array<float>").repartition(8)
+    found = search.approx_nearest_by_vector(table, cluster_rows=25, **settings).where("cast(productid as int) < 500").toPandas()
+    sims = vecs[:500] @ vecs.T
+    sims[np.arange(500), np.arange(500)] = -1
+    exact = np.argpartition(-sims, 5, axis=1)[:, :5]
+    pairs = set(zip(found.productid.astype(int), found.neighbor_productid.astype(int)))
+    return np.mean([(i, j) in pairs for i in range(500) for j in exact[i]])
+
+
+def test_default_recall_over_hundreds_of_clusters(spark):
+    assert sampled_recall(spark) >= 0.9
+
+
 def test_approximate_search_with_bounded_cluster_count(spark, sf001):
     """Capping the number of centres makes clusters larger; every row still gets its k hits."""
     from stridecast.operators import vectors as vec_ops
