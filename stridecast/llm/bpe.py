@@ -9,7 +9,7 @@ the piece of every id in the vocabulary.
 from __future__ import annotations
 
 from array import array
-from functools import lru_cache
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -73,10 +73,12 @@ class Codec:
         name = self.name
 
         @F.arrow_udf("array<int>")
-        def ids(texts: pa.Array) -> pa.Array:
-            parts = [encode_texts(_words(name), part)
-                     for part in text_slices([text.as_py() or "" for text in texts], 500_000)]
-            return pa.concat_arrays([*parts, pa.array([], pa.list_(pa.int32()))])
+        def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            # The table ends with its task, so it takes no memory from what the process does next.
+            table = WordTable(load_tokenizer(name))
+            for texts in batches:
+                parts = [encode_texts(table, part) for part in text_slices([text.as_py() or "" for text in texts], 500_000)]
+                yield pa.concat_arrays([*parts, pa.array([], pa.list_(pa.int32()))])
         # Otherwise Spark encodes anew for every later column that is made from the ids.
         return ids.asNondeterministic()(text)
 
@@ -85,29 +87,25 @@ class Codec:
         name = self.name
 
         @F.arrow_udf("string")
-        def texts(ids: pa.Array) -> pa.Array:
-            return decode_ids(_pieces(name), ids)
+        def texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            pieces = vocabulary(load_tokenizer(name))
+            for ids in batches:
+                yield decode_ids(pieces, ids)
         return texts(ids)
 
 
-@lru_cache(maxsize=2)
-def _tokenizer(name: str) -> Tokenizer:
+def load_tokenizer(name: str) -> Tokenizer:
+    """The tokenizer of a file that was sent to the executors."""
     tokenizer = Tokenizer.from_file(SparkFiles.get(name))
     tokenizer.no_truncation()
     tokenizer.no_padding()
     return tokenizer
 
 
-@lru_cache(maxsize=2)
-def _words(name: str) -> WordTable:
-    return WordTable(_tokenizer(name))
-
-
-@lru_cache(maxsize=2)
-def _pieces(name: str) -> pa.Array:
-    tokenizer = _tokenizer(name)
+def vocabulary(tokenizer: Tokenizer) -> pa.Array:
+    """The piece of every id."""
     if tokenizer.decoder is not None:
-        raise ValueError(f"{name} has a decoder of its own; only plain pieces are joined here")
+        raise ValueError("the tokenizer has a decoder of its own; only plain pieces are joined here")
     return pa.array([tokenizer.id_to_token(i) for i in range(tokenizer.get_vocab_size(with_added_tokens=True))])
 
 

@@ -38,6 +38,8 @@ def _byte_classes() -> np.ndarray:
 
 BYTE_CLASS = _byte_classes()
 ODD = np.uint64(0x9E3779B97F4A7C15)
+# The description of a text's bytes takes some fifty times their size, so few are described at once.
+CHARS_AT_ONCE = 200_000
 
 
 @dataclass
@@ -181,6 +183,6 @@ def quality_score(model: LineModel, text: Column) -> Column:
     """Quality of each whole text between 0 and 1; null counts as empty."""
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        parts = [model.quality(part) for part in text_slices([text.as_py() or "" for text in texts])]
+        parts = [model.quality(part) for part in text_slices([text.as_py() or "" for text in texts], CHARS_AT_ONCE)]
         return pa.array(np.concatenate([*parts, np.zeros(0)]), pa.float64())
     return score(text)

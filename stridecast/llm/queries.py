@@ -17,6 +17,7 @@ from stridecast.llm.pii import replace_personal_data
 from stridecast.llm.projection_dedup import near_duplicate_vectors
 from stridecast.llm.simhash import near_duplicates
 from stridecast.llm.source_mixing import mix_sources
+from stridecast.llm.toxicity import toxicity_score, train_toxicity_model
 from stridecast.llm.url_filter import judge_urls, rule_examples, train_url_model
 
 URL_RULES = [("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"),
@@ -93,3 +94,12 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     model = train_quality_model(docs, labels.where(~held_out))
     return (docs.select("doc_id", held_out.alias("held_out"), quality_score(model, F.col("text")).alias("score"))
             .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document, learned from four fifths of the labelled ones."""
+    docs, labels = _read(spark, root, "documents"), _read(spark, root, "labels")
+    held_out = hash_remainder(F.col("doc_id"), 5) == 0
+    model = train_toxicity_model(docs, labels.where(~held_out))
+    return (docs.select("doc_id", held_out.alias("held_out"), toxicity_score(model, F.col("text")).alias("score"))
+            .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
