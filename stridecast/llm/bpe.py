@@ -8,6 +8,7 @@ the piece of every id in the vocabulary.
 
 from __future__ import annotations
 
+import json
 from array import array
 from collections.abc import Iterator
 
@@ -64,6 +65,7 @@ class Codec:
         if int(spark.conf.get(BATCH_ROWS)) > TEXTS_AT_ONCE:
             spark.conf.set(BATCH_ROWS, str(TEXTS_AT_ONCE))
         self.name = tokenizer_file.rstrip("/").rsplit("/", 1)[-1]
+        self.pieces = F.from_json(F.lit(json.dumps(vocabulary(Tokenizer.from_file(tokenizer_file)))), "array<string>")
 
     def encode(self, text: Column) -> Column:
         """Ids of each text without added special tokens; a null or blank text has none.
@@ -83,15 +85,11 @@ class Codec:
         return ids.asNondeterministic()(text)
 
     def decode(self, ids: Column) -> Column:
-        """Pieces of the ids joined as the tokenizer's own decoder does, special tokens kept."""
-        name = self.name
+        """Pieces of the ids joined as the tokenizer's own decoder does, special tokens kept.
 
-        @F.arrow_udf("string")
-        def texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            pieces = vocabulary(load_tokenizer(name))
-            for ids in batches:
-                yield decode_ids(pieces, ids)
-        return texts(ids)
+        The vocabulary is a constant of the plan, so decoding needs no Python process beside the encoding one.
+        """
+        return F.array_join(F.transform(ids, lambda i: F.get(self.pieces, i)), " ")
 
 
 def load_tokenizer(name: str) -> Tokenizer:
@@ -102,11 +100,11 @@ def load_tokenizer(name: str) -> Tokenizer:
     return tokenizer
 
 
-def vocabulary(tokenizer: Tokenizer) -> pa.Array:
+def vocabulary(tokenizer: Tokenizer) -> list[str]:
     """The piece of every id."""
     if tokenizer.decoder is not None:
         raise ValueError("the tokenizer has a decoder of its own; only plain pieces are joined here")
-    return pa.array([tokenizer.id_to_token(i) for i in range(tokenizer.get_vocab_size(with_added_tokens=True))])
+    return [tokenizer.id_to_token(i) for i in range(tokenizer.get_vocab_size(with_added_tokens=True))]
 
 
 def encode_texts(table: WordTable, texts: list[str]) -> pa.Array:
@@ -121,10 +119,3 @@ def encode_texts(table: WordTable, texts: list[str]) -> pa.Array:
     source = np.arange(ends[-1]) + np.repeat(bounds[rows] - ends[:-1], length)
     offsets = words.offsets.to_numpy()
     return pa.ListArray.from_arrays(pa.array(ends[offsets - offsets[0]], pa.int32()), pa.array(ids[source]))
-
-
-def decode_ids(pieces: pa.Array, ids: pa.Array) -> pa.Array:
-    """Join every id to its piece, and the pieces of a text by a space."""
-    found = pieces.take(ids.flatten())
-    offsets = ids.offsets.to_numpy()
-    return pc.binary_join(pa.ListArray.from_arrays(pa.array(offsets - offsets[0], pa.int32()), found), " ")
