@@ -29,11 +29,16 @@ MALE = r"Mr|Herrn?|Monsieur|Señor|Sr|господин"
 FEMALE = r"Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|госпожа"
 LETTER = r"[\p{L}\p{M}]"
 # A name's capitalised words without a possessive s, its initials, and the small words between them.
-NAME_WORD = rf"\p{{Lu}}{LETTER}++(?:['’-](?![sS](?!{LETTER})){LETTER}++)*+"
+NAME_WORD = rf"(?!(?:{FEMALE}|{MALE})(?!{LETTER}))\p{{Lu}}{LETTER}++(?:['’-](?![sS](?!{LETTER})){LETTER}++)*+"
 INITIAL = r"\p{Lu}\."
 PARTICLES = r"(?:(?:van|von|de[lnr]?|della|di|da|dos|du|la|le|zu[mr]?|ten|ter|bin|ibn|al|el|y) ){0,3}"
 ADDRESS = rf"(?:{FEMALE}|{MALE})\.? (?:(?:Dr|Prof)\.? ){{0,2}}"
-NAME = rf"{ADDRESS}{PARTICLES}(?:{NAME_WORD}|{INITIAL})(?: {PARTICLES}(?:{NAME_WORD}|{INITIAL})){{0,5}}"
+NAME_PART = rf"(?:{INITIAL} ?)*+{PARTICLES}{NAME_WORD}"
+# Three words at most, after a Spanish form of address four. Where more capitalised ones follow, others have begun,
+# and only the first two are taken.
+FULL_NAME = (rf"(?:(?<=(?:Señora?|Sra?)\.? ){NAME_PART}(?: {NAME_PART}){{0,3}}(?! {PARTICLES}{NAME_WORD})"
+             rf"|{NAME_PART}(?: {NAME_PART}){{0,2}}(?! {PARTICLES}{NAME_WORD})|{NAME_PART}(?: {NAME_PART})?|{INITIAL})")
+NAME = rf"{ADDRESS}{FULL_NAME}"
 SECRET_KEY = r"(?i:password|passwd|pwd|token|secret|api[_-]?key)[\"']?[ \t]*+[=:][ \t]*+[\"']?"
 PHONES = [
     # 212-555-0187, 1-800-555-0199, 8 (495) 123-45-67
@@ -50,7 +55,7 @@ PHONES = [
 COUNTRY_CODE = "(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[2-9][0-9]{2})"
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
-    "secret": SECRET_KEY + r"""(?:(?<=")[^"\n]*[\p{L}\p{N}][^"\n]*(?="|$)|(?<=')[^'\n]*[\p{L}\p{N}][^'\n]*(?='|$)"""
+    "secret": SECRET_KEY + r"""(?:(?<=")(?=[^"\n\p{L}\p{N}]*+[\p{L}\p{N}])[^"\n]*+(?="|$)|(?<=')(?=[^'\n\p{L}\p{N}]*+[\p{L}\p{N}])[^'\n]*+(?='|$)"""
               r"""|[^\s"']*[\p{L}\p{N}][^\s"'.,;:)]*)""",
     "iban": r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
     "ip": r"(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![0-9A-Za-z]|\.[0-9])",
@@ -159,9 +164,13 @@ def first_syllable(name: Column, key: str) -> Column:
     return F.get(others, _hex_number(F.sha2(F.concat_ws("|", F.lit(key), initial, F.lit(key)), 256), 1) % F.size(others))
 
 
-def surrogate(kind: Column, value: Column, attempt: Column, key: str) -> Column:
-    """Canonical surrogate of a canonical value, drawn from a keyed digest."""
-    digest = F.sha2(F.concat_ws("|", F.lit(key), kind, value, attempt.cast("string"), F.lit(key)), 256)
+def keyed_digest(kind: Column, value: Column, attempt: Column, key: str) -> Column:
+    """What a value's surrogate is drawn from; another one for each attempt."""
+    return F.sha2(F.concat_ws("|", F.lit(key), kind, value, attempt.cast("string"), F.lit(key)), 256)
+
+
+def surrogate(kind: Column, value: Column, attempt: Column, digest: Column, key: str) -> Column:
+    """Canonical surrogate of a canonical value, drawn from its digest."""
     # Only ASCII letters are drawn anew, so a secret's other letters become such first.
     redrawn = _redrawn(F.when(kind == "secret", F.regexp_replace(value, r"[^\x00-\x7F]", "x")).otherwise(value), digest)
 
@@ -212,7 +221,10 @@ def assign_surrogates(values: DataFrame, key: str) -> DataFrame:
     originals = materialize(values.select("kind", "value").distinct())
     drawn = originals.withColumn("attempt", F.lit(0))
     while True:
-        drawn = materialize(drawn.withColumn("surrogate", surrogate(F.col("kind"), F.col("value"), F.col("attempt"), key)))
+        value = F.col("kind"), F.col("value"), F.col("attempt")
+        # Digests are stored first; otherwise Spark would compute one anew for every letter drawn from it.
+        drawn = materialize(drawn.withColumn("digest", keyed_digest(*value, key)))
+        drawn = materialize(drawn.withColumn("surrogate", surrogate(*value, F.col("digest"), key)))
         owners = drawn.groupBy("kind", "surrogate").agg(F.min(F.struct("attempt", "value")).alias("owner"))
         taken = originals.select("kind", F.col("value").alias("surrogate"), F.lit(True).alias("real"))
         judged = materialize(drawn.join(owners, ["kind", "surrogate"]).join(taken, ["kind", "surrogate"], "left")
