@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stridecast import schemas
+from stridecast.operators.ranking import global_rank
 from stridecast.plans import catalog as cat
 from stridecast.plans import checks
 from stridecast.plans import merchandising as merch
@@ -22,9 +23,9 @@ from stridecast.plans import product_profile as pp
 from stridecast.plans import user_profile as up
 from stridecast.plans.orders import product_orders as _product_orders
 from stridecast.plans.orders import user_orders as _user_orders
-from stridecast.session import checkpoint_root, materialize, state_folder
+from stridecast.session import materialize, state_folder
 from stridecast.sources import sinks
-from stridecast.sources.logs import read_table, table_path, tail_scan
+from stridecast.sources.logs import LiveTables, given_folder, read_table, table_path, tables_id, tail_scan
 from stridecast.streaming import landing
 
 
@@ -72,7 +73,7 @@ def live_user_profile(spark: SparkSession, root: str) -> DataFrame:
 def _stored(profiles: DataFrame, root: str, name: str, schema) -> DataFrame:
     """Write profiles as the newest version of their table and return what was written."""
     spark = profiles.sparkSession
-    table = state_folder(spark, f"{name}-" + hashlib.sha256(root.encode()).hexdigest()[:16])
+    table = state_folder(spark, f"{name}-{tables_id(root)}")
     return spark.read.schema(schema).parquet(sinks.write_batch(profiles, table, sinks.next_batch(spark, table)))
 
 
@@ -168,7 +169,7 @@ def compact_inventory_changelog(spark: SparkSession, root: str) -> DataFrame:
     """
     log = _t(spark, root, "inventory_updates")
     marks = sinks.offsets_fingerprint(log).first()["fingerprint"]
-    digest = hashlib.sha256(f"{table_path(root, 'inventory_updates')}|{marks}".encode()).hexdigest()
+    digest = hashlib.sha256(f"{tables_id(root)}|{marks}".encode()).hexdigest()
     snapshot, folder = int(digest[:15], 16), state_folder(spark, "inventory_snapshots")
     if not sinks.is_committed(spark, folder, snapshot):
         sinks.write_batch(pp.latest_inventory(log), folder, snapshot)
@@ -177,21 +178,46 @@ def compact_inventory_changelog(spark: SparkSession, root: str) -> DataFrame:
 
 
 def merchandising_report(spark: SparkSession, root: str) -> DataFrame:
-    """Render the promotion report and append it to the published recommendation log."""
+    """Render the promotion report and append it to the recommendation log."""
     report = merch.merchandising_report(cat.promotion_candidates(product_catalog(spark, root)))
-    return publish(spark, report)
+    return publish(spark, root, report, "merchandising_report")
 
 
-def publish(spark: SparkSession, recs: DataFrame) -> DataFrame:
-    """Append recommendation rows to the published log and return exactly what was written.
+def published_log(spark: SparkSession, root: str | LiveTables, job: str) -> str:
+    """Where a job publishes: live tables have one log, which all jobs read.
 
-    The rows are materialised once in the checkpoint folder, so the clock and
-    run id written are the ones returned; each run gets its own batch folder.
+    Over a plain folder, whose log is given, each job has a log to itself, so its result
+    depends on that folder alone.
     """
-    checkpoint_root(spark)
-    rows = recs.select(*schemas.RECOMMENDATION.fieldNames()).checkpoint(eager=True)
-    run = rows.agg(F.min("run_id").alias("run")).first()["run"] or "empty"
-    sinks.write_batch(rows, state_folder(spark, "recommendations"), int(hashlib.sha256(run.encode()).hexdigest()[:15], 16))
+    return root.published if isinstance(root, LiveTables) else state_folder(spark, f"{job}-published-{tables_id(root)}")
+
+
+def recommendation_log(spark: SparkSession, root: str | LiveTables, job: str) -> DataFrame:
+    """The recommendation log as a publishing job has to see it: with all that it published itself."""
+    log = read_table(spark, root, "recommendation_log")
+    if isinstance(root, LiveTables):
+        return log
+    own = sinks.read_batches(spark, published_log(spark, root, job), schemas.RECOMMENDATION_LOG)
+    return log.unionByName(own.drop(sinks.BATCH_COLUMN))
+
+
+def publish(spark: SparkSession, root: str | LiveTables, recs: DataFrame, job: str) -> DataFrame:
+    """Append recommendation rows to the log and return them.
+
+    Rows whose run already published something to their user are in the log and aren't
+    added again, so a run can be repeated. The rows are computed once, so the clock and run
+    id written are the ones returned.
+    """
+    folder = published_log(spark, root, job)
+    rows = materialize(recs.select(*schemas.RECOMMENDATION.fieldNames()))
+    known = sinks.read_batches(spark, folder, schemas.RECOMMENDATION_LOG)
+    new = materialize(rows.join(known.select("run_id", "userid"), ["run_id", "userid"], "left_anti"))
+    if not new.isEmpty():
+        given = read_table(spark, given_folder(root), "recommendation_log").where("log_partition = 0").select("log_offset")
+        end = given.unionByName(known.select("log_offset")).agg(F.max("log_offset")).first()[0] or 0
+        placed = global_rank(new, [F.col("run_id"), F.col("userid")], "place").select(
+            *schemas.RECOMMENDATION.fieldNames(), F.lit(0).alias("log_partition"), (F.lit(end) + F.col("place")).alias("log_offset"))
+        sinks.write_batch(placed, folder, sinks.next_batch(spark, folder))
     return rows
 
 
@@ -260,7 +286,7 @@ def land_inbound(spark: SparkSession, root: str) -> str:
     """Land the inbound messages under ``root`` that are new; returns the landing folder."""
     source = table_path(root, "inbound_messages")
     out = state_folder(spark, "inbound-" + hashlib.sha256(source.encode()).hexdigest()[:16])
-    landing.land_new(_t(spark, root, "inbound_messages"), out)
+    landing.land_new(_t(spark, given_folder(root), "inbound_messages"), out)
     return out
 
 

@@ -35,16 +35,16 @@ def minute_to_timestamp(minute: Column) -> Column:
     return F.timestamp_seconds(minute * F.lit(60))
 
 
-def click_slices(clicks: DataFrame) -> DataFrame:
-    """Per (userid, minute, category): all clicks, product views, searches and cart adds.
+def click_slices(clicks: DataFrame, *further: str) -> DataFrame:
+    """Per (userid, minute, category) and further columns: all clicks, product views, searches and cart adds.
 
     Clicks without a user or a time are left out; everything else counts,
     re-sent copies and late rows included. Event types match exactly.
     """
     et = F.col("event_type")
     return (clicks.where(F.col("userid").isNotNull() & F.col("ts").isNotNull())
-            .select("userid", minute_of(F.col("ts")).alias("minute"), "category", "event_type")
-            .groupBy("userid", "minute", "category")
+            .select("userid", minute_of(F.col("ts")).alias("minute"), "category", "event_type", *further)
+            .groupBy("userid", "minute", "category", *further)
             .agg(F.count(F.lit(1)).alias("n_all"),
                  F.count_if(et == "product_view").alias("n_view"),
                  F.count_if(et == "search").alias("n_search"),
@@ -74,9 +74,11 @@ def _window_level(category_rows: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def window_category_counts(slices: DataFrame, size_minutes: int = WINDOW_MINUTES,
-                           block_minutes: int = BLOCK_MINUTES) -> DataFrame:
+                           block_minutes: int = BLOCK_MINUTES, open_from: str | None = None) -> DataFrame:
     """Per (userid, block, window_end_min, category): summed slice counts.
 
+    ``open_from`` names a column with the first window end that a slice still counts for.
+
     ``window_end_min`` is the end of a window in whole minutes since the epoch;
     the window covers ``[end - size, end)``.
     """
@@ -84,6 +86,9 @@ def window_category_counts(slices: DataFrame, size_minutes: int = WINDOW_MINUTES
         raise ValueError("block_minutes must be at least the window size")
     m = F.col("minute")
     first_end, last_end = m + 1, m + size_minutes
+    if open_from:
+        first_end = F.greatest(first_end, F.col(open_from))
+        slices = slices.where(first_end <= last_end)
     spread = (slices
               .withColumn("blk", F.explode(F.sequence(F.floor(first_end / block_minutes),
                                                       F.floor(last_end / block_minutes))))
@@ -97,9 +102,9 @@ def window_category_counts(slices: DataFrame, size_minutes: int = WINDOW_MINUTES
 
 
 def intent_windows(slices: DataFrame, size_minutes: int = WINDOW_MINUTES,
-                   block_minutes: int = BLOCK_MINUTES) -> tuple[DataFrame, DataFrame]:
+                   block_minutes: int = BLOCK_MINUTES, open_from: str | None = None) -> tuple[DataFrame, DataFrame]:
     """All windows of every user: (category-level rows, window-level rows)."""
-    cat_rows = window_category_counts(slices, size_minutes, block_minutes)
+    cat_rows = window_category_counts(slices, size_minutes, block_minutes, open_from)
     win_rows = _window_level(cat_rows, ["userid", "blk", "window_end_min"])
     return cat_rows, win_rows
 

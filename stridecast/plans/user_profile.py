@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from stridecast.functions.text import clock_text
 from stridecast.operators import hop
 from stridecast.operators.changelog import of_requested
+from stridecast.operators.ranking import running_maximum
 from stridecast.plans.orders import user_orders
 
 WATERMARK_DELAY_MS = 5_000
@@ -72,6 +73,25 @@ def top_user_category(clicks: DataFrame, size_minutes: int = hop.WINDOW_MINUTES)
                     F.col("top_events").alias("active_interest_events")))
 
 
+def timely_windows(clicks: DataFrame, size_minutes: int = hop.WINDOW_MINUTES) -> DataFrame:
+    """Closed windows as a stream would have emitted them, each once: without clicks that came too late.
+
+    Clicks arrive in log order. When one arrives, the windows are closed that end no later
+    than the newest click before it minus the watermark delay, and it counts for the others.
+    """
+    timed = clicks.where("ts IS NOT NULL")
+    arrived = running_maximum(timed, [F.col("log_offset"), F.col("log_partition")], "ts", "newest")
+    open_from = F.coalesce(hop.minute_of(F.col("newest") - WATERMARK_DELAY_MS) + 1, F.lit(0))
+    slices = hop.click_slices(arrived.withColumn("open_from", open_from), "open_from")
+    _, win = hop.intent_windows(slices, size_minutes, open_from="open_from")
+    end, cutoff = F.col("window_end_min"), (default_as_of(clicks) or 0) // hop.MINUTE_MS
+    return win.where(end <= cutoff).select(
+        "userid", hop.minute_to_timestamp(end - size_minutes).alias("window_start"), hop.minute_to_timestamp(end).alias("window_end"),
+        F.col("page_views").alias("recent_page_views"), F.col("searches").alias("recent_searches"),
+        F.col("cart_adds").alias("recent_cart_adds"), F.coalesce("top_category", F.lit("unknown")).alias("active_interest_category"),
+        F.coalesce("top_events", F.lit(0)).cast("long").alias("active_interest_events"))
+
+
 def _with_orders(windows: DataFrame, orders: DataFrame, size_minutes: int,
                  clock: Column | None) -> DataFrame:
     """Attach lifetime order statistics and defaults to window-level rows."""
@@ -120,20 +140,6 @@ def profiles_from_slices(slices: DataFrame, orders: DataFrame, as_of: int,
     return _with_orders(hop.latest_closed_window(slices, as_of, size_minutes), orders, size_minutes, clock)
 
 
-def first_eligible_versions(clicks: DataFrame, cart: DataFrame, as_of: int | None = None) -> DataFrame:
-    """Per user with a known price sensitivity, when their first window closed.
-
-    Order statistics are lifetime ones, so all of a user's profile versions share one
-    sensitivity, and the earliest is the window that closes right after the first click.
-    """
-    if as_of is None:
-        as_of = default_as_of(clicks) or 0
-    closed = clicks.where(F.col("userid").isNotNull() & (F.col("ts") < as_of // hop.MINUTE_MS * hop.MINUTE_MS))
-    first = closed.groupBy("userid").agg(F.min("ts").alias("_first"))
-    return (first.join(valid_users(user_orders(cart)), "userid", "left_semi")
-            .select("userid", hop.minute_to_timestamp(hop.minute_of(F.col("_first")) + 1).alias("trigger_window_end")))
-
-
 def user_profile_history(clicks: DataFrame, cart: DataFrame, as_of: int | None = None,
                          size_minutes: int = hop.WINDOW_MINUTES, clock: Column | None = None) -> DataFrame:
     """Every closed window of every user, each as a full profile version."""

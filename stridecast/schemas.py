@@ -67,10 +67,8 @@ QUARANTINE = _struct(
     ("reason", _S),
 )
 
-LANDED_PLACES = _struct(
-    ("topic", _S), ("log_partition", _I), ("up_to", _L), ("messages", _L), ("decoded", _L),
-    ("quarantined", _L), ("tombstones", _L),
-)
+LANDED_PLACES = _struct(("topic", _S), *LOG_POSITION)
+LANDED_COUNTS = _struct(("topic", _S), ("messages", _L), ("decoded", _L), ("quarantined", _L), ("tombstones", _L))
 
 ORDER_STATS = _struct(
     ("userid", _L), ("total_orders", _L), ("total_purchases", _L),

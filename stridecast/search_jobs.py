@@ -10,15 +10,18 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stridecast import jobs
-from stridecast.operators.changelog import latest_per_key
+from stridecast import jobs, schemas
 from stridecast.plans import merchandising as merch
 from stridecast.plans import recommend as rec
 from stridecast.plans import search
 from stridecast.plans.catalog import promotion_candidates
+from stridecast.plans.product_index import StoredIndex, read_index, search_index, write_index
+from stridecast.plans.text_vectors import train_text_vectors
 from stridecast.session import materialize, state_folder
 from stridecast.sources import sinks
-from stridecast.sources.logs import read_table, table_path
+from stridecast.sources.logs import LiveTables, read_table, tables_id
+
+INDEX_BUILD = schemas.struct_of(("folder", schemas.T.StringType()))
 
 
 def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -30,21 +33,26 @@ def product_documents(spark: SparkSession, root: str) -> DataFrame:
     return search.product_documents(_t(spark, root, "product_metadata"), _t(spark, root, "inventory_updates"))
 
 
-def _index(spark: SparkSession, root: str) -> DataFrame:
-    return search.build_product_index(_t(spark, root, "product_metadata"), _t(spark, root, "inventory_updates"))
+def stored_index(spark: SparkSession, root: str | LiveTables) -> StoredIndex:
+    """The written search index over the current metadata and inventory; built first if these have changed."""
+    marks = [sinks.offsets_fingerprint(_t(spark, root, name)).first()["fingerprint"] for name in ("product_metadata", "inventory_updates")]
+    table, build = state_folder(spark, f"product_index-{tables_id(root)}"), int(hashlib.sha256("|".join(map(str, marks)).encode()).hexdigest()[:15], 16)
+    builds = sinks.read_batches(spark, f"{table}/builds", INDEX_BUILD).where(F.col(sinks.BATCH_COLUMN) == build)
+    done = builds.first()
+    if done is None:
+        folder = f"{table}/index-{sinks.new_attempt()}"
+        documents = materialize(product_documents(spark, root))
+        encoder = train_text_vectors(documents)
+        write_index(search.embed_text(documents, "document", encoder=encoder), encoder, folder)
+        # The new index counts once it is complete; who searches the old one isn't disturbed.
+        sinks.write_batch(spark.createDataFrame([(folder,)], INDEX_BUILD), f"{table}/builds", build)
+        return read_index(spark, folder)
+    return read_index(spark, done["folder"])
 
 
 def build_product_index(spark: SparkSession, root: str) -> DataFrame:
-    """Rebuild the search index from the latest rows and write it as a new table version.
-
-    Each build is a new committed attempt of the index table, so a reader of
-    the previous index is never disturbed; the returned frame reads the new one.
-    """
-    index = _index(spark, root)
-    build = hashlib.sha256(table_path(root, "product_metadata").encode()).hexdigest()[:16]
-    table = state_folder(spark, f"product_index-{build}")
-    sinks.write_batch(index, table, 0)
-    return sinks.read_batches(spark, table, index.schema).drop(sinks.BATCH_COLUMN)
+    """The search index of the latest rows, written as a table by cluster of its vectors."""
+    return stored_index(spark, root).products.drop("cluster")
 
 
 def index_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -64,7 +72,7 @@ def embed_text(spark: SparkSession, root: str) -> DataFrame:
     queries = user_search_query(spark, root).select(F.lit("query").alias("kind"),
                                                     F.col("userid").cast("string").alias("id"),
                                                     F.col("search_query").alias("text"))
-    return search.embed_text(docs.unionByName(queries), "text")
+    return search.embed_text(docs.unionByName(queries), "text", encoder=stored_index(spark, root).encoder)
 
 
 def _user_queries(spark: SparkSession, root: str, with_category: bool) -> tuple[DataFrame, DataFrame]:
@@ -87,13 +95,16 @@ def _per_user(users: DataFrame, hits: DataFrame) -> DataFrame:
 def similar_products(spark: SparkSession, root: str) -> DataFrame:
     """Per user, the five indexed products most similar to their search query."""
     users, queries = _user_queries(spark, root, with_category=False)
-    return _per_user(users, search.search(_index(spark, root), queries))
+    return _per_user(users, search_index(stored_index(spark, root), queries))
+
 
+def similar_products_in_category(spark: SparkSession, root: str, fallback: bool = False) -> DataFrame:
+    """Per user, the five most similar products of their interest category.
 
-def similar_products_in_category(spark: SparkSession, root: str) -> DataFrame:
-    """Per user, the five most similar products of their interest category."""
+    With ``fallback``, users whose category has no products get those of the whole catalog.
+    """
     users, queries = _user_queries(spark, root, with_category=True)
-    return _per_user(users, search.search(_index(spark, root), queries, in_category=True))
+    return _per_user(users, search_index(stored_index(spark, root), queries, in_category=True, fallback=fallback))
 
 
 def nearest_products_by_vector(spark: SparkSession, root: str) -> DataFrame:
@@ -118,13 +129,13 @@ def _catalog(spark: SparkSession, root: str) -> DataFrame:
 
 def recommend(spark: SparkSession, root: str) -> DataFrame:
     """One product per eligible user."""
-    return rec.recommend(jobs.live_user_profile(spark, root), _catalog(spark, root), _index(spark, root))
+    return rec.recommend(jobs.live_user_profile(spark, root), _catalog(spark, root), stored_index(spark, root))
 
 
 def candidate_overlap(spark: SparkSession, root: str) -> DataFrame:
     """Per eligible user, products both similar and price-qualified."""
     return rec.candidate_overlap(jobs.live_user_profile(spark, root), _catalog(spark, root),
-                                 _index(spark, root))
+                                 stored_index(spark, root))
 
 
 def recommendation_text(spark: SparkSession, root: str) -> DataFrame:
@@ -143,18 +154,14 @@ def full_recommendations(spark: SparkSession, root: str) -> DataFrame:
     picks = rec.as_recommendation_rows(recommendation_text(spark, root), "full_crew", run_key=now, clock=now)
     report = merch.merchandising_report(promotion_candidates(_catalog(spark, root)), run_key=now, clock=now,
                                         agent_type="full_crew")
-    return jobs.publish(spark, picks.unionByName(report))
+    return jobs.publish(spark, root, picks.unionByName(report), "full_recommendations")
 
 
 def publish_recommendations(spark: SparkSession, root: str) -> DataFrame:
-    """Append the recommendation log's rows to the published log, once per log position.
-
-    Rows are keyed by their log position, so publishing the same rows again
-    replaces them instead of adding copies; returns the published log.
-    """
-    recs = _t(spark, root, "recommendation_log")
-    folder = state_folder(spark, "published-" + hashlib.sha256(root.encode()).hexdigest()[:16])
-    sinks.write_batch(recs, folder, 0)
-    published = sinks.read_batches(spark, folder, recs.schema)
-    return latest_per_key(published, ["log_partition", "log_offset"], order=("batch_id", "log_offset")) \
-        .select("run_id", "userid", "agent_type", "recommendation", "timestamp", "log_partition", "log_offset")
+    """Publish a pick to every eligible user who wasn't served yet; returns all that was published for these tables."""
+    job = "publish_recommendations"
+    users = jobs.live_user_profile(spark, root)
+    waiting = rec.unserved_users(users, jobs.recommendation_log(spark, root, job))
+    picks = rec.recommend(materialize(users.join(waiting, "userid", "left_semi")), _catalog(spark, root), stored_index(spark, root))
+    jobs.publish(spark, root, rec.as_recommendation_rows(rec.recommendation_text(picks), "personalization"), job)
+    return sinks.read_batches(spark, jobs.published_log(spark, root, job), schemas.RECOMMENDATION_LOG).drop(sinks.BATCH_COLUMN)

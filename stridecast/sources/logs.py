@@ -7,6 +7,7 @@ filter pushdown reach the scan.
 
 from __future__ import annotations
 
+import hashlib
 from functools import reduce
 from operator import or_
 from typing import NamedTuple
@@ -20,9 +21,9 @@ from stridecast.sources import sinks
 
 
 class LiveTables(NamedTuple):
-    """A folder of landed tables and what has been landed and published since.
+    """A folder of landed tables, what has been landed since, and the log of everything published.
 
-    Every batch job takes it in place of the folder and then sees both.
+    Every batch job takes it in place of the folder and then sees all three.
     """
 
     root: str
@@ -30,20 +31,32 @@ class LiveTables(NamedTuple):
     published: str
 
 
-def table_path(root: str, name: str) -> str:
-    return f"{root.rstrip('/')}/{name}.parquet"
+def given_folder(tables: str | LiveTables) -> str:
+    """The folder of the given tables, without what was landed since."""
+    return (tables.root if isinstance(tables, LiveTables) else tables).rstrip("/")
+
+
+def tables_id(tables: str | LiveTables) -> str:
+    """A short name for the folder of the tables; live tables have another one than their folder."""
+    text = given_folder(tables) + (" live" if isinstance(tables, LiveTables) else "")
+    return hashlib.sha256(text.encode()).hexdigest()[:16]
+
+
+def table_path(tables: str | LiveTables, name: str) -> str:
+    return f"{given_folder(tables)}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, root: str | LiveTables, name: str) -> DataFrame:
     """Read one landed table under ``root`` with its declared schema."""
     if isinstance(root, LiveTables):
-        folder = root.published if name == "recommendation_log" else root.landed
-        added = sinks.read_batches(spark, f"{folder}/{name}", schemas.TABLES[name], folder).drop(sinks.BATCH_COLUMN)
-        return read_table(spark, root.root, name).unionByName(added)
+        published = name == "recommendation_log"
+        added = sinks.read_batches(spark, root.published if published else f"{root.landed}/{name}", schemas.TABLES[name],
+                                   None if published else root.landed)
+        return read_table(spark, root.root, name).unionByName(added.drop(sinks.BATCH_COLUMN))
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(root, name))
 
 
-def stream_table(spark: SparkSession, root: str, name: str, max_files: int | None = None) -> DataFrame:
+def stream_table(spark: SparkSession, root: str | LiveTables, name: str, max_files: int | None = None) -> DataFrame:
     """The same table as a file stream: a single ``<name>*.parquet`` file, or the part
     files of a folder of that name.
 
@@ -54,7 +67,7 @@ def stream_table(spark: SparkSession, root: str, name: str, max_files: int | Non
     reader = spark.readStream.schema(schemas.TABLES[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(f"{root.rstrip('/')}/{name}*.parquet")
+    return reader.parquet(f"{given_folder(root)}/{name}*.parquet")
 
 
 def tail_scan(log: DataFrame, lookback: int = 20000, buckets: int = 4096) -> DataFrame:

@@ -1,13 +1,12 @@
-"""Idempotent writers for append-only logs and keyed tables on plain Parquet.
+"""Idempotent writers for append-only logs on plain Parquet.
 
 Without a table format, idempotence comes from addressing. Every write of a
 batch lands in a new ``batch_id=<id>/attempt=<time-id>`` folder and is then
 committed by a small marker under ``_commits``; readers take, per batch, only
 the newest committed attempt. A batch replayed after a failure therefore
 supersedes its earlier attempt instead of adding rows twice, a half-written
-attempt is never read, and nothing is ever deleted or overwritten. A keyed
-table is such a batch log read through a latest-per-key reduction;
-compaction writes the reduced rows as a batch of their own.
+attempt is never read, and nothing is ever deleted or overwritten. Keyed
+tables are in ``sources/keyed.py``.
 """
 
 from __future__ import annotations
@@ -20,8 +19,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stridecast.operators.changelog import latest_per_key
-
 BATCH_COLUMN = "batch_id"
 ATTEMPT_COLUMN = "attempt"
 COMMITS = "_commits"
@@ -79,30 +76,12 @@ def read_batches(spark: SparkSession, table_path: str, schema: T.StructType, com
     return kept.drop(ATTEMPT_COLUMN)
 
 
-def read_keyed(spark: SparkSession, table_path: str, schema: T.StructType, key: str,
-               order: tuple[str, ...] = (BATCH_COLUMN,)) -> DataFrame:
-    """Current rows of a keyed table: the row from the latest batch per key."""
-    rows = read_batches(spark, table_path, schema)
-    return latest_per_key(rows, key, order=order).drop(BATCH_COLUMN)
-
-
 def next_batch(spark: SparkSession, table_path: str) -> int:
     """The id after the newest committed batch."""
     newest = _committed(spark, table_path.rstrip("/")).agg(F.max(F.col("b").cast("long"))).first()[0]
     return 0 if newest is None else newest + 1
 
 
-def follow_batches(spark: SparkSession, table_path: str) -> DataFrame:
-    """A stream with one row (b: batch id, a: attempt) for each batch committed to a table."""
-    return (spark.readStream.schema(_COMMIT_SCHEMA).option("recursiveFileLookup", "true")
-            .parquet(f"{table_path.rstrip('/')}/{COMMITS}"))
-
-
-def upsert_batch(rows: DataFrame, table_path: str, batch_id: int) -> str:
-    """Keyed upsert: the batch's rows supersede earlier rows of the same keys."""
-    return write_batch(rows, table_path, batch_id)
-
-
 def is_committed(spark: SparkSession, table_path: str, batch_id: int | str) -> bool:
     """Whether a complete attempt of the batch exists."""
     return not _committed(spark, table_path.rstrip("/")).where(F.col("b") == str(batch_id)).isEmpty()

@@ -10,28 +10,23 @@ calling a job again resumes from its checkpoint and adds nothing twice.
 
 from __future__ import annotations
 
-import hashlib
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stridecast import jobs, schemas, search_jobs
 from stridecast.functions.text import clock_text
 from stridecast.plans import recommend as rec
-from stridecast.plans.user_profile import first_eligible_versions
+from stridecast.plans.catalog import product_catalog, promotion_candidates
+from stridecast.plans.merchandising import merchandising_report
+from stridecast.plans.user_profile import timely_windows
 from stridecast.session import materialize, state_folder
-from stridecast.sources import replay, sinks
-from stridecast.sources.logs import read_table, stream_table
+from stridecast.sources import keyed, sinks
+from stridecast.sources.logs import read_table, stream_table, tables_id
 from stridecast.streaming import feeds, profiles
 
 
-# Micro-batches the click log is replayed in when lateness matters.
-ARRIVAL_CHUNKS = 16
-
-
 def _folder(spark: SparkSession, root: str, job: str) -> str:
-    return state_folder(spark, f"{job}-" + hashlib.sha256(root.rstrip("/").encode()).hexdigest()[:16])
+    return state_folder(spark, f"{job}-{tables_id(root)}")
 
 
 def _wait(queries) -> None:
@@ -81,35 +76,32 @@ def _user_profile_table(spark: SparkSession, root: str) -> str:
     """Bring the keyed profile table up to date with the profiles that changed; returns its path."""
     folder = _user_profile_folder(spark, root)
     table = f"{folder}/profile_table"
-    content = [c for c in schemas.USER_PROFILE.fieldNames() if c != "updated_at"]
-    current = profiles.user_profiles_from_tables(spark, folder).select(content)
-    stored = sinks.read_keyed(spark, table, schemas.USER_PROFILE, "userid").select(content)
-    changed = materialize(current.subtract(stored).withColumn("updated_at", clock_text()))
-    batch_id = sinks.next_batch(spark, table)
-    if batch_id == 0 or not changed.isEmpty():
-        sinks.upsert_batch(changed, table, batch_id)
+    store_changes(profiles.user_profiles_from_tables(spark, folder), table, schemas.USER_PROFILE, "userid")
     return table
 
 
+def store_changes(current: DataFrame, table: str, schema, key: str) -> None:
+    """Upsert those of all current profiles that differ from the stored ones."""
+    spark, content = current.sparkSession, [name for name in schema.fieldNames() if name != "updated_at"]
+    stored = keyed.read(spark, table, schema, key).select(content)
+    changed = materialize(current.select(content).subtract(stored).withColumn("updated_at", clock_text()))
+    batch_id = keyed.last_batch(spark, table) + 1
+    if batch_id == 0 or not changed.isEmpty():
+        keyed.upsert(changed, table, key, batch_id)
+
+
 def upsert_user_profile(spark: SparkSession, root: str) -> DataFrame:
     """The keyed user profile table: one current row per user; only changes are written."""
-    return sinks.read_keyed(spark, _user_profile_table(spark, root), schemas.USER_PROFILE, "userid")
+    return keyed.read(spark, _user_profile_table(spark, root), schemas.USER_PROFILE, "userid")
 
 
 def late_click_windows(spark: SparkSession, root: str) -> DataFrame:
-    """Window counts emitted once per closed window while replaying clicks in arrival order.
+    """Window counts emitted once per closed window; clicks that arrived after it closed are dropped.
 
-    Clicks arriving after the watermark passed their windows are dropped,
-    as a live stream would drop them.
+    ``streaming.profiles.start_intent_windows`` does the same for a live stream, whose
+    watermark moves between micro-batches.
     """
-    # The order of arrival is that of the whole log, so a log that has grown is replayed anew.
-    marks = sinks.offsets_fingerprint(read_table(spark, root, "clickstream")).first()["fingerprint"]
-    folder = f"{_folder(spark, root, 'late-windows')}/{marks}"
-    staged = replay.staged_once(spark, lambda: read_table(spark, root, "clickstream"), "log_offset", folder,
-                                chunks=ARRIVAL_CHUNKS)
-    stream = replay.ordered_stream(spark, staged, schemas.CLICKSTREAM)
-    _wait(profiles.start_intent_windows(stream, folder))
-    return profiles.read_intent_windows(spark, folder).drop(sinks.BATCH_COLUMN)
+    return timely_windows(read_table(spark, root, "clickstream"))
 
 
 def profile_change_feed(spark: SparkSession, root: str) -> DataFrame:
@@ -120,15 +112,9 @@ def profile_change_feed(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _trigger_new_users(spark: SparkSession, root: str, folder: str, on_trigger=None) -> None:
-    """Trigger users who became eligible since the last run; new clicks or orders start a look."""
-    def eligible() -> DataFrame:
-        served = rec.served_users(read_table(spark, root, "recommendation_log"))
-        return first_eligible_versions(read_table(spark, root, "clickstream"), read_table(spark, root, "cart_updates")) \
-            .join(served, "userid", "left_anti")
-
-    changes = stream_table(spark, root, "clickstream").select("userid") \
-        .unionByName(stream_table(spark, root, "cart_updates").select("userid"))
-    _wait(feeds.start_first_eligible_trigger(changes, eligible, f"{folder}/triggers", f"{folder}/_ckpt", on_trigger))
+    """Trigger users who became eligible since the last run and aren't in the recommendation log."""
+    users = feeds.eligibility(*[stream_table(spark, root, name) for name in ("clickstream", "cart_updates", "recommendation_log")])
+    _wait(feeds.start_first_eligible_trigger(users, f"{folder}/triggers", f"{folder}/_ckpt", on_trigger))
 
 
 def first_eligible_trigger(spark: SparkSession, root: str) -> DataFrame:
@@ -139,53 +125,50 @@ def first_eligible_trigger(spark: SparkSession, root: str) -> DataFrame:
 
 
 def personalize_new_users(spark: SparkSession, root: str) -> DataFrame:
-    """Trigger newly eligible users once, pick, word and publish; users without a pick are retried."""
-    folder = _folder(spark, root, "personalize")
-    published = f"{folder}/published"
+    """Trigger newly eligible users once, pick, word and publish; users without a pick are retried.
+
+    Returns what this job published so far.
+    """
+    folder, job = _folder(spark, root, "personalize"), "personalize_new_users"
 
     def publish(triggered: DataFrame, batch_id: int) -> DataFrame:
-        users = materialize(jobs.live_user_profile(spark, root).join(triggered, "userid", "left_semi"))
-        picks = rec.recommend(users, materialize(jobs.product_catalog(spark, root)),
-                              materialize(search_jobs._index(spark, root)))
-        rows = materialize(rec.as_recommendation_rows(rec.recommendation_text(picks), "personalization",
-                                                      run_key=F.lit(f"{folder}/{batch_id}")))
-        sinks.write_batch(rows, published, batch_id)
-        return rows
+        served = rec.served_users(jobs.recommendation_log(spark, root, job))
+        users = materialize(jobs.live_user_profile(spark, root).join(triggered, "userid", "left_semi")
+                            .join(served, "userid", "left_anti"))
+        picks = rec.recommend(users, materialize(jobs.product_catalog(spark, root)), search_jobs.stored_index(spark, root))
+        return jobs.publish(spark, root, rec.as_recommendation_rows(
+            rec.recommendation_text(picks), "personalization", run_key=F.lit(f"{folder}/{batch_id}")), job)
 
     _trigger_new_users(spark, root, folder, publish)
-    return sinks.read_batches(spark, published, schemas.RECOMMENDATION).drop(sinks.BATCH_COLUMN)
+    triggered = feeds.read_triggers(spark, f"{folder}/triggers")
+    return (jobs.recommendation_log(spark, root, job).where("agent_type = 'personalization'").join(triggered, "userid", "left_semi")
+            .select(schemas.RECOMMENDATION.fieldNames()))
 
 
 def periodic_merchandising(spark: SparkSession, root: str, every: str = "5 minutes") -> DataFrame:
-    """The merchandising report rerun on product profile changes, at most once per interval."""
-    folder = _folder(spark, root, "periodic-merch")
-    table = _product_profile_table(spark, root)
-    changes = (spark.readStream.schema(schemas.PRODUCT_PROFILE).option("recursiveFileLookup", "true")
-               .parquet(table))
+    """The merchandising report over the live catalog, at most once per interval.
+
+    ``feeds.start_scheduled`` keeps it going without being called.
+    """
+    series = f"{_folder(spark, root, 'periodic-merch')}/reports"
 
     def report(s: SparkSession) -> DataFrame:
-        from stridecast.plans.catalog import product_catalog, promotion_candidates
-        from stridecast.plans.merchandising import merchandising_report
-        return merchandising_report(promotion_candidates(product_catalog(profiles.read_product_profiles(s, table))))
+        catalog = product_catalog(profiles.read_product_profiles(s, _product_profile_table(s, root)))
+        return jobs.publish(s, root, merchandising_report(promotion_candidates(catalog)), "periodic_merchandising")
 
-    # Changes that come too early stay with the stream until the next report is due.
-    if feeds.is_due(spark, f"{folder}/reports", every):
-        _wait(feeds.start_scheduled(changes, report, f"{folder}/reports", f"{folder}/_ckpt", every, trigger_once=True))
+    feeds.run_if_due(spark, report, series, every)
     schema = schemas.struct_of(*[(f.name, f.dataType) for f in schemas.RECOMMENDATION.fields],
                                ("as_of", schemas.T.TimestampType()))
-    return sinks.read_batches(spark, f"{folder}/reports", schema).drop(sinks.BATCH_COLUMN)
+    return sinks.read_batches(spark, series, schema).drop(sinks.BATCH_COLUMN)
 
 
 def periodic_metrics(spark: SparkSession, root: str, every: str = "15 seconds") -> DataFrame:
-    """The monitoring snapshot recomputed on an interval, appended as a time series."""
-    folder = _folder(spark, root, "periodic-metrics")
-    changes = reduce(DataFrame.unionByName, [stream_table(spark, root, name).select("log_offset") for name in jobs.LOGS])
+    """The monitoring snapshot taken on an interval, appended as a time series.
 
-    def report(s: SparkSession) -> DataFrame:
-        return jobs.metrics_snapshot(s, root)
-
-    if feeds.is_due(spark, f"{folder}/series", every):
-        _wait(feeds.start_scheduled(changes, report, f"{folder}/series", f"{folder}/_ckpt", every, trigger_once=True))
+    ``feeds.start_scheduled`` keeps it going without being called.
+    """
+    series = f"{_folder(spark, root, 'periodic-metrics')}/series"
+    feeds.run_if_due(spark, lambda s: jobs.metrics_snapshot(s, root), series, every)
     schema = schemas.struct_of(("metric", schemas._S), ("labels", schemas.T.MapType(schemas._S, schemas._S)),
                                ("value", schemas._D), ("as_of", schemas.T.TimestampType()))
-    return sinks.read_batches(spark, f"{folder}/series", schema).drop(sinks.BATCH_COLUMN)
+    return sinks.read_batches(spark, series, schema).drop(sinks.BATCH_COLUMN)

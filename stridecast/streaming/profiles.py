@@ -1,10 +1,9 @@
 """Streaming maintenance of order statistics and user and product profiles.
 
-Every query writes through ``foreachBatch`` into a keyed table on Parquet:
-each micro-batch replaces its own ``batch_id=N`` folder, so a batch replayed
-after a failure rewrites the same rows, and readers take the latest row per
-key. State lives in the query checkpoint, so a restart resumes without losing
-or double counting events.
+Every query writes through ``foreachBatch`` into a keyed table (``sources/keyed.py``),
+which merges small batches as they come and skips one that is replayed after a failure.
+State lives in the query checkpoint, so a restart resumes without losing or double
+counting events.
 
 * Order statistics: an unwatermarked aggregation in update mode; every
   micro-batch emits the keys it changed with their new totals.
@@ -12,9 +11,10 @@ or double counting events.
   unioned, and one aggregation per product keeps the latest snapshot (by log
   position), the cart count and the latest rating. A cart or metadata event
   re-emits the product; products without a snapshot are never emitted.
-* User profiles: every micro-batch appends its click counts per user, minute and
-  category. Readers add them up and derive each user's latest closed window, so the
-  profile doesn't depend on how the clicks were split or ordered.
+* User profiles: every micro-batch adds its click counts per user, minute and
+  category; minutes that no later profile can need are dropped on the way. Readers derive
+  each user's latest closed window, so the profile doesn't depend on how the clicks were
+  split or ordered.
 * Late clicks: clicks get a 5-second watermark and go through two chained
   append-mode aggregations — per (user, category, window), then per (user,
   window) with the top category — so each window is emitted once, when the
@@ -31,7 +31,7 @@ from stridecast.functions.labels import demand_score, price_sensitivity, stock_t
 from stridecast.functions.text import clock_text
 from stridecast.operators import hop
 from stridecast.plans.user_profile import WATERMARK_DELAY_MS, profiles_from_slices
-from stridecast.sources import sinks
+from stridecast.sources import keyed, sinks
 
 WATERMARK = "5 seconds"
 WINDOW_SIZE = "15 minutes"
@@ -42,16 +42,12 @@ ORDER_STATS, PRODUCT_ORDERS, INTENT_WINDOW = schemas.ORDER_STATS, schemas.PRODUC
 _LONG = schemas.T.LongType()
 CLICK_MINUTES = schemas.struct_of(("userid", _LONG), ("minute", _LONG), ("category", schemas.T.StringType()),
                                   *[(name, _LONG) for name in hop.COUNT_COLUMNS])
-NEWEST_CLICK = schemas.struct_of(("ts", _LONG))
+NEWEST_CLICK = schemas.struct_of(("log", schemas.T.StringType()), ("ts", _LONG))
 
 
-def _upsert(table: str):
-    return lambda df, batch_id: sinks.upsert_batch(df, table, batch_id)
-
-
-def _start(df: DataFrame, mode: str, table: str, checkpoint: str, trigger: dict | None):
-    writer = (df.writeStream.outputMode(mode).foreachBatch(_upsert(table))
-              .option("checkpointLocation", checkpoint))
+def _start(df: DataFrame, key: str, table: str, checkpoint: str, trigger: dict | None):
+    writer = (df.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+              .foreachBatch(lambda changed, batch_id: keyed.upsert(changed, table, key, batch_id)))
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
@@ -76,19 +72,19 @@ def product_orders_updates(cart: DataFrame) -> DataFrame:
 def start_order_stats(cart: DataFrame, folder: str, trigger: dict | None = None) -> list:
     """Start both order-statistics queries (users and products) over one cart stream."""
     return [
-        _start(order_stats_updates(cart), "update", f"{folder}/user_orders", f"{folder}/_ckpt/user_orders",
+        _start(order_stats_updates(cart), "userid", f"{folder}/user_orders", f"{folder}/_ckpt/user_orders",
                trigger),
-        _start(product_orders_updates(cart), "update", f"{folder}/product_orders",
+        _start(product_orders_updates(cart), "productid", f"{folder}/product_orders",
                f"{folder}/_ckpt/product_orders", trigger),
     ]
 
 
 def read_order_stats(spark: SparkSession, folder: str) -> DataFrame:
-    return sinks.read_keyed(spark, f"{folder}/user_orders", ORDER_STATS, "userid")
+    return keyed.read(spark, f"{folder}/user_orders", ORDER_STATS, "userid")
 
 
 def read_product_orders(spark: SparkSession, folder: str) -> DataFrame:
-    return sinks.read_keyed(spark, f"{folder}/product_orders", PRODUCT_ORDERS, "productid")
+    return keyed.read(spark, f"{folder}/product_orders", PRODUCT_ORDERS, "productid")
 
 
 # --- product profile --------------------------------------------------------
@@ -125,11 +121,11 @@ def product_profile_updates(inventory: DataFrame, cart: DataFrame, metadata: Dat
 
 def start_product_profile(inventory: DataFrame, cart: DataFrame, metadata: DataFrame, table: str,
                           checkpoint: str, trigger: dict | None = None):
-    return _start(product_profile_updates(inventory, cart, metadata), "update", table, checkpoint, trigger)
+    return _start(product_profile_updates(inventory, cart, metadata), "productid", table, checkpoint, trigger)
 
 
 def read_product_profiles(spark: SparkSession, table: str) -> DataFrame:
-    return sinks.read_keyed(spark, table, schemas.PRODUCT_PROFILE, "productid")
+    return keyed.read(spark, table, schemas.PRODUCT_PROFILE, "productid")
 
 
 # --- user intent ------------------------------------------------------------
@@ -164,19 +160,43 @@ def intent_window_updates(clicks: DataFrame, size: str = WINDOW_SIZE, slide: str
 
 
 def start_intent_windows(clicks: DataFrame, folder: str, trigger: dict | None = None):
-    return _start(intent_window_updates(clicks), "append", f"{folder}/intent", f"{folder}/_ckpt/intent",
-                  trigger)
+    writer = (intent_window_updates(clicks).writeStream.outputMode("append").option("checkpointLocation", f"{folder}/_ckpt/intent")
+              .foreachBatch(lambda closed, batch_id: sinks.write_batch(closed, f"{folder}/intent", batch_id)))
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
 def read_intent_windows(spark: SparkSession, folder: str) -> DataFrame:
     return sinks.read_batches(spark, f"{folder}/intent", INTENT_WINDOW)
 
 
+MINUTE = ("userid", "minute", "category")
+
+
+def add_minutes(rows: DataFrame) -> DataFrame:
+    """Add up click counts of several batches and drop minutes before each user's latest closed window.
+
+    A minute is closed once a click two minutes later is known, and neither a user's last
+    closed minute nor the newest minute of all ever moves back, so the window doesn't either.
+    """
+    added = rows.groupBy(*MINUTE).agg(*[F.sum(name).alias(name) for name in hop.COUNT_COLUMNS],
+                                      F.max(keyed.BATCH).alias(keyed.BATCH))
+    newest = rows.agg(F.max("minute")).first()[0]
+    if newest is None:
+        return added
+    closed = added.where(F.col("minute") <= newest - 2).groupBy("userid").agg(
+        (F.least(F.max("minute"), F.lit(newest - hop.WINDOW_MINUTES - 1))).alias("_from"))
+    return added.join(closed, "userid", "left").where("_from IS NULL OR minute >= _from").drop("_from")
+
+
+def _newest(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("log").agg(F.max("ts").alias("ts"), F.max(keyed.BATCH).alias(keyed.BATCH))
+
+
 def start_click_minutes(clicks: DataFrame, folder: str, trigger: dict | None = None):
-    """Append every micro-batch's clicks as counts per user, minute and category."""
+    """Add every micro-batch's clicks as counts per user, minute and category."""
     def append(batch: DataFrame, batch_id: int) -> None:
-        sinks.write_batch(hop.click_slices(batch), f"{folder}/minutes", batch_id)
-        sinks.write_batch(batch.agg(F.max("ts").alias("ts")), f"{folder}/newest", batch_id)
+        keyed.upsert(hop.click_slices(batch), f"{folder}/minutes", "userid", batch_id, add_minutes)
+        keyed.upsert(batch.agg(F.lit("clicks").alias("log"), F.max("ts").alias("ts")), f"{folder}/newest", "log", batch_id, _newest)
 
     writer = clicks.writeStream.foreachBatch(append).option("checkpointLocation", f"{folder}/_ckpt/minutes")
     return writer.trigger(**(trigger or {"availableNow": True})).start()
@@ -184,9 +204,8 @@ def start_click_minutes(clicks: DataFrame, folder: str, trigger: dict | None = N
 
 def user_profiles_from_tables(spark: SparkSession, folder: str, clock: Column | None = None) -> DataFrame:
     """Current user profiles from the click minutes and order statistics tables."""
-    newest = sinks.read_batches(spark, f"{folder}/newest", NEWEST_CLICK).agg(F.max("ts")).first()[0]
+    newest = keyed.read(spark, f"{folder}/newest", NEWEST_CLICK, "log", _newest).agg(F.max("ts")).first()[0]
     if newest is None:
         return spark.createDataFrame([], schemas.USER_PROFILE)
-    slices = (sinks.read_batches(spark, f"{folder}/minutes", CLICK_MINUTES).groupBy("userid", "minute", "category")
-              .agg(*[F.sum(name).alias(name) for name in hop.COUNT_COLUMNS]))
+    slices = keyed.read(spark, f"{folder}/minutes", CLICK_MINUTES, "userid", add_minutes)
     return profiles_from_slices(slices, read_order_stats(spark, folder), newest - WATERMARK_DELAY_MS, clock=clock)
