@@ -90,6 +90,14 @@ def line_table(texts: list[str]) -> Lines:
     return Lines(np.column_stack([own, before, after, head, tail, np.ones(len(own))]), length, first)
 
 
+def line_table_in_parts(texts: list[str]) -> Lines:
+    """The same as :func:`line_table`, described part by part so that less memory is taken at once."""
+    parts = [line_table(part) for part in text_slices(texts, CHARS_AT_ONCE)]
+    begins = np.cumsum([0] + [len(part.length) for part in parts])
+    return Lines(np.concatenate([part.features for part in parts]), np.concatenate([part.length for part in parts]),
+                 np.concatenate([*[part.first[:-1] + begin for part, begin in zip(parts, begins)], begins[-1:]]))
+
+
 @dataclass
 class LineModel:
     """Weights of line features for ``good``, and scores of label pairs on neighbouring lines."""
@@ -139,7 +147,7 @@ class LineModel:
 def fit_line_model(texts: list[str], good: np.ndarray, steps: int = 200, rate: float = 0.1,
                    penalty: float = 1e-3) -> LineModel:
     """Maximise the likelihood of labels that every line has from its document."""
-    lines = line_table(texts)
+    lines = line_table_in_parts(texts)
     centre, spread = lines.features.mean(axis=0), lines.features.std(axis=0)
     spread[spread < 1e-9], centre[-1] = 1, 0
     scaled = Lines((lines.features - centre) / spread, lines.length, lines.first)
