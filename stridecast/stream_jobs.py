@@ -10,6 +10,8 @@ calling a job again resumes from its checkpoint and adds nothing twice.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,8 +23,8 @@ from stridecast.plans.merchandising import merchandising_report
 from stridecast.plans.user_profile import timely_windows
 from stridecast.session import materialize, state_folder
 from stridecast.sources import keyed, sinks
-from stridecast.sources.logs import read_table, stream_table, tables_id
-from stridecast.streaming import feeds, profiles
+from stridecast.sources.logs import LiveTables, read_table, stream_table, tables_id
+from stridecast.streaming import feeds, gauges, profiles
 
 
 def _folder(spark: SparkSession, root: str, job: str) -> str:
@@ -146,29 +148,38 @@ def personalize_new_users(spark: SparkSession, root: str) -> DataFrame:
 
 
 def periodic_merchandising(spark: SparkSession, root: str, every: str = "5 minutes") -> DataFrame:
-    """The merchandising report over the live catalog, at most once per interval.
-
-    ``feeds.start_scheduled`` keeps it going without being called.
-    """
+    """The merchandising report over the live catalog, at most once per interval; see :func:`start_periodic`."""
     series = f"{_folder(spark, root, 'periodic-merch')}/reports"
-
-    def report(s: SparkSession) -> DataFrame:
-        catalog = product_catalog(profiles.read_product_profiles(s, _product_profile_table(s, root)))
-        return jobs.publish(s, root, merchandising_report(promotion_candidates(catalog)), "periodic_merchandising")
-
-    feeds.run_if_due(spark, report, series, every)
+    if feeds.is_due(spark, series, every):
+        catalog = product_catalog(profiles.read_product_profiles(spark, _product_profile_table(spark, root)))
+        report = jobs.publish(spark, root, merchandising_report(promotion_candidates(catalog)), "periodic_merchandising")
+        sinks.write_batch(report.withColumn("as_of", F.current_timestamp()), series, sinks.next_batch(spark, series))
     schema = schemas.struct_of(*[(f.name, f.dataType) for f in schemas.RECOMMENDATION.fields],
                                ("as_of", schemas.T.TimestampType()))
     return sinks.read_batches(spark, series, schema).drop(sinks.BATCH_COLUMN)
 
 
-def periodic_metrics(spark: SparkSession, root: str, every: str = "15 seconds") -> DataFrame:
-    """The monitoring snapshot taken on an interval, appended as a time series.
+def _profile_tables(spark: SparkSession, root: str | LiveTables) -> dict[str, str]:
+    """Keyed tables of all current profiles, brought up to date."""
+    if not isinstance(root, LiveTables):
+        return {"users": _user_profile_table(spark, root), "products": _product_profile_table(spark, root)}
+    tables = {kind: f"{_folder(spark, root, 'current-profiles')}/{kind}" for kind in gauges.PROFILES}
+    for kind, current in (("users", jobs.live_user_profile), ("products", jobs.live_product_profile)):
+        store_changes(current(spark, root), tables[kind], *gauges.PROFILES[kind])
+    return tables
 
-    ``feeds.start_scheduled`` keeps it going without being called.
+
+def periodic_metrics(spark: SparkSession, root: str | LiveTables, every: str = "15 seconds") -> DataFrame:
+    """The monitoring gauges as a time series, refreshed at most once per interval; see :func:`start_periodic`.
+
+    The first refresh appends the whole snapshot, later ones what ``streaming/gauges.py`` says.
     """
-    series = f"{_folder(spark, root, 'periodic-metrics')}/series"
-    feeds.run_if_due(spark, lambda s: jobs.metrics_snapshot(s, root), series, every)
-    schema = schemas.struct_of(("metric", schemas._S), ("labels", schemas.T.MapType(schemas._S, schemas._S)),
-                               ("value", schemas._D), ("as_of", schemas.T.TimestampType()))
-    return sinks.read_batches(spark, series, schema).drop(sinks.BATCH_COLUMN)
+    folder = _folder(spark, root, "periodic-metrics")
+    if feeds.is_due(spark, f"{folder}/series", every, folder):
+        gauges.refresh(spark, _profile_tables(spark, root), read_table(spark, root, "recommendation_log"), folder)
+    return gauges.read_series(spark, folder)
+
+
+def start_periodic(spark: SparkSession, root: str | LiveTables, job: Callable[..., DataFrame], every: str):
+    """Keep a periodic job going, whether or not anything changes; returns the streaming query."""
+    return feeds.start_clock(spark, lambda s: job(s, root, every="0 seconds"), f"{_folder(spark, root, job.__name__)}/clock", every)
