@@ -16,11 +16,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import SparkFiles
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from stridecast.llm.columns import text_slices
+from stridecast.llm.columns import attach, text_slices
 
 BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 TEXTS_AT_ONCE = 1000
@@ -92,6 +92,63 @@ class Codec:
         return F.array_join(F.transform(ids, lambda i: F.get(self.pieces, i)), " ")
 
 
+def encode_by_word(codec: Codec, docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """Add ``ids`` to every document; each distinct word of the whole table is encoded once.
+
+    A document's words are grouped with the positions they stand at, joined with the word
+    table and put back in order. Repeated documents are kept; a null or blank text has no ids.
+    """
+    kept = docs.columns
+    placed = docs.withColumn("_row", F.monotonically_increasing_id()).select(
+        "_row", *[F.col(c) for c in kept if c != text_col], F.explode_outer(word_places()(F.col(text_col))).alias("_found"))
+    placed = placed.select("*", "_found.*").drop("_found")
+    words = docs.select(F.explode(F.array_distinct(F.split(text_col, r"[\x20\x09-\x0D]+"))).alias("word")).distinct()
+    table = words.select("word", codec.encode(F.col("word")).alias("_ids"))
+    joined = attach(placed, table, "word")
+    rest = [c for c in kept if c != text_col]
+    return joined.groupBy("_row", *rest).agg(F.collect_list(F.struct("at", "_ids")).alias("_parts")) \
+        .select(*rest, in_order()(F.col("_parts")).alias("ids"))
+
+
+def word_places():
+    """Each distinct word of a text with the positions it stands at."""
+    @F.arrow_udf("array<struct<word:string,at:array<int>>>")
+    def places(texts: pa.Array) -> pa.Array:
+        words = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
+        ends = words.offsets.to_numpy() - words.offsets[0].as_py()
+        coded = words.flatten().dictionary_encode()
+        text = np.repeat(np.arange(len(words)), np.diff(ends))
+        codes = coded.indices.to_numpy(zero_copy_only=False).astype(np.int64)
+        key = text * (len(coded.dictionary) + 1) + codes
+        order = np.argsort(key, kind="stable")
+        first = np.flatnonzero(np.diff(key[order], prepend=-1))
+        at = (np.arange(len(key)) - ends[text])[order].astype(np.int32)
+        found = pa.StructArray.from_arrays(
+            [coded.dictionary.take(pa.array(codes[order][first])),
+             pa.ListArray.from_arrays(pa.array(np.append(first, len(key)), pa.int32()), pa.array(at))], ["word", "at"])
+        bounds = np.searchsorted(text[order][first], np.arange(len(words) + 1))
+        return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), found)
+    return places
+
+
+def in_order():
+    """Ids of words put back at the positions where the words stand."""
+    @F.arrow_udf("array<int>")
+    def ordered(parts: pa.Array) -> pa.Array:
+        found = parts.flatten()
+        at, ids = (pc.struct_field(found, name) for name in ("at", "_ids"))
+        n_at, n_ids = (pc.fill_null(pc.list_value_length(x), 0).to_numpy(zero_copy_only=False) for x in (at, ids))
+        part = np.repeat(np.arange(len(found)), n_at)
+        text = np.repeat(np.arange(len(parts)), pc.list_value_length(parts).to_numpy(zero_copy_only=False))
+        order = np.lexsort((at.flatten().to_numpy(zero_copy_only=False), text[part]))
+        begins, part = np.cumsum(n_ids) - n_ids, part[order]
+        ends = np.concatenate([[0], np.cumsum(n_ids[part])]).astype(np.int64)
+        source = np.arange(ends[-1]) + np.repeat(begins[part] - ends[:-1], n_ids[part])
+        bounds = ends[np.searchsorted(text[part], np.arange(len(parts) + 1))]
+        return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), ids.flatten().take(pa.array(source)))
+    return ordered
+
+
 def load_tokenizer(name: str) -> Tokenizer:
     """The tokenizer of a file that was sent to the executors."""
     tokenizer = Tokenizer.from_file(SparkFiles.get(name))

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stridecast.llm.bpe import Codec
+from stridecast.llm.bpe import Codec, encode_by_word
 from stridecast.llm.chunk_dedup import exact_duplicates
 from stridecast.llm.columns import hash_remainder
 from stridecast.llm.language_id import train_language_model
@@ -50,7 +50,7 @@ def simhash_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, root: str, tokenizer_file: str | None = None) -> DataFrame:
     """Digests of every document's token ids and of the text they decode to."""
     codec = Codec(spark, tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    encoded = _read(spark, root, "documents").select("doc_id", codec.encode(F.col("text")).alias("ids"))
+    encoded = encode_by_word(codec, _read(spark, root, "documents").select("doc_id", "text"))
     return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                           F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
                           F.sha2(codec.decode(F.col("ids")), 256).alias("decoded_sha256"))
