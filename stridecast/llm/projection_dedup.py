@@ -4,29 +4,35 @@ Each vector is projected on many random lines. On every sorted line a query look
 at the window around itself and counts who else is there; only pairs that share
 enough windows are compared by cosine. The count needed follows from how often a
 pair at exactly the wanted similarity misses a window.
+
+Vectors of a large label first meet only where they fall in the same cell: a cell is a
+range on each of several lines. There are as many lines to a cell, and as many sets of cells, as the
+size of the label asks for, so the work grows far slower than the number of pairs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
-from math import comb, erf, sqrt
+from math import ceil, comb, erf, exp, log, pi, sqrt
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stridecast.llm.columns import attach
 from stridecast.llm.components import connected_components
 from stridecast.session import materialize
 
-# Distinct vectors of one label that a task holds from either side.
+# Distinct vectors of one cell that a task holds from either side.
 BLOCK = 2048
 LINES = 64
 HALF_WIDTH = 0.25
-# Chance that a pair at exactly the wanted similarity is counted often enough.
+# Chance that a pair at exactly the wanted similarity shares a cell, and that it is then counted often enough.
 RECALL = 0.9999
+CELL_WIDTH = 2.0
 
 
 @lru_cache(maxsize=64)
@@ -50,6 +56,57 @@ def _lines(dimensions: int) -> np.ndarray:
     return np.random.default_rng(20240229).standard_normal((dimensions, LINES))
 
 
+def same_range(distance: float) -> float:
+    """Chance that two vectors so far apart fall in the same range of a random line."""
+    wide = CELL_WIDTH / distance
+    return erf(wide / sqrt(2)) - 2 / (sqrt(2 * pi) * wide) * (1 - exp(-wide ** 2 / 2))
+
+
+@lru_cache(maxsize=4096)
+def cell_plan(vectors: int, cosine: float, block: int = BLOCK) -> tuple[int, int]:
+    """Lines to a cell and sets of cells for which a label's vectors are copied least often.
+
+    A label of few blocks is one cell.
+    """
+    near, far = same_range(sqrt(max(2 - 2 * cosine, 1e-12))), same_range(sqrt(2))
+
+    def copies(lines: int) -> tuple[float, int, int]:
+        sets = ceil(log(1 - RECALL) / log(1 - near ** lines)) if lines else 1
+        return sets * max(1.0, vectors * far ** lines / block), lines, sets
+    return min(map(copies, range(40)))[1:]
+
+
+def cell_numbers(unit: np.ndarray, lines: int, sets: int) -> np.ndarray:
+    """For each unit vector the number of its cell in every set."""
+    random = np.random.default_rng(20240301)
+    places = unit @ random.standard_normal((unit.shape[1], sets * lines)) + random.uniform(0, CELL_WIDTH, sets * lines)
+    ranges = np.floor(places / CELL_WIDTH).astype(np.int64).reshape(len(unit), sets, lines)
+    numbers = np.zeros((len(unit), sets), np.int64)
+    for line in range(lines):
+        numbers = (numbers * 1_000_003 + ranges[:, :, line]) % (2 ** 31 - 1)
+    return numbers.astype(np.int32)
+
+
+def cells(vector: Column, size: Column, cosine: float, block: int) -> Column:
+    """Cells of each vector, given how many vectors its label has."""
+    @F.arrow_udf("array<int>")
+    def numbers(vectors: pa.Array, sizes: pa.Array) -> pa.Array:
+        alike = pd.DataFrame({"size": sizes.to_pylist(), "length": [len(v) for v in vectors]})
+        found, order = [], []
+        for (count, length), rows in alike.groupby(["size", "length"]).indices.items():
+            these = vectors.take(pa.array(rows)).flatten().to_numpy().reshape(len(rows), length)
+            unit = these / np.linalg.norm(these, axis=1, keepdims=True)
+            of_each = cell_numbers(unit, *cell_plan(int(count), cosine, block))
+            bounds = np.arange(len(rows) + 1, dtype=np.int32) * of_each.shape[1]
+            found.append(pa.ListArray.from_arrays(pa.array(bounds), pa.array(of_each.ravel())))
+            order.append(rows)
+        if not found:
+            return pa.array([], pa.list_(pa.int32()))
+        return pa.concat_arrays(found).take(pa.array(np.argsort(np.concatenate(order))))
+    # Evaluated once for all columns made from it: a pair must be told apart by the cells it was dealt by.
+    return numbers.asNondeterministic()(vector, size)
+
+
 def candidate_links(queries: np.ndarray, base: np.ndarray, cosine: float) -> Iterator[tuple[int, np.ndarray]]:
     """For each query (unit vectors) the base rows that are at least that similar."""
     lines, needed = _lines(base.shape[1]), needed_collisions(cosine)
@@ -66,8 +123,9 @@ def candidate_links(queries: np.ndarray, base: np.ndarray, cosine: float) -> Ite
 
 
 def link_block(rows: pd.DataFrame, cosine: float) -> pd.DataFrame:
-    """Links between two blocks of a label: how many each vector has, and its local group.
+    """Links between two blocks of a cell: how many each vector has, and its local group.
 
+    A pair that also shares a cell of an earlier set is left to that one.
     Groups are told by their smallest member, so a block of many mutual neighbours
     leaves the task as one row per vector.
     """
@@ -80,9 +138,10 @@ def link_block(rows: pd.DataFrame, cosine: float) -> pd.DataFrame:
     unit = [x / np.linalg.norm(x, axis=1, keepdims=True) for x in unit]
     nodes = [x["node"].to_numpy(np.int64) for x in (a, b)]
     copies = [x["copies"].to_numpy(np.int64) for x in (a, b)]
+    earlier = [np.stack(x["cells"].to_numpy())[:, :rows["set"].iat[0]] for x in (a, b)]
     left, right = [], []
     for i, found in candidate_links(*unit, cosine):
-        found = found[nodes[1][found] != nodes[0][i]]
+        found = found[(nodes[1][found] != nodes[0][i]) & ~(earlier[1][found] == earlier[0][i]).any(axis=1)]
         left.append(np.full(len(found), i))
         right.append(found)
     left, right = np.concatenate(left), np.concatenate(right).astype(int)
@@ -103,7 +162,8 @@ def link_block(rows: pd.DataFrame, cosine: float) -> pd.DataFrame:
 
 
 def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding",
-                           label_col: str = "label", cosine: float = 0.93) -> DataFrame:
+                           label_col: str = "label", cosine: float = 0.93,
+                           block: int = BLOCK) -> DataFrame:
     """Link vectors of equal label whose cosine is at least ``cosine``.
 
     Returns one row per input row: vec_id, n_links (other vectors linked directly),
@@ -123,13 +183,19 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
         F.min("vec_id").alias("node"), F.count(F.lit(1)).alias("copies")))
     group = F.struct("label", F.size("vec").alias("length"))
     distinct = distinct.withColumn("group", group)
-    blocks = distinct.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
-    dealt = (attach(distinct.select("group", "node", "copies", "vec"), blocks, "group")
+    sizes = distinct.groupBy("group").agg(F.count(F.lit(1)).alias("size"))
+    placed = (attach(distinct.select("group", "node", "copies", "vec"), sizes, "group")
+              .withColumn("cells", cells(F.col("vec"), F.col("size"), cosine, block))
+              .select("group", "node", "copies", "vec", "cells", F.posexplode("cells").alias("set", "number"))
+              .withColumn("cell", F.struct("group", "set", "number")))
+    crowded = (placed.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("blocks"))
+               .where("blocks > 1"))
+    dealt = (attach(placed, crowded, "cell").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
              .withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select("group", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
-                     "block", "node", "copies", "vec"))
-    found = materialize(dealt.groupBy("group", "low", "high").applyInPandas(
+             .select("cell", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
+                     "block", "set", "cells", "node", "copies", "vec"))
+    found = materialize(dealt.groupBy("cell", "low", "high").applyInPandas(
         lambda pdf: link_block(pdf, cosine), "node long, links long, lowest long"))
     components = connected_components(found.select(F.col("node").alias("a"), F.col("lowest").alias("b")))
     counts = found.groupBy("node").agg(F.sum("links").alias("links"))

@@ -1,0 +1,28 @@
+"""Near-duplicate vectors of a label that is dealt into cells, against all pairs."""
+
+import numpy as np
+
+from stridecast.llm.projection_dedup import BLOCK, cell_plan, near_duplicate_vectors
+
+
+def test_a_large_label_is_copied_far_less_often_than_it_has_blocks():
+    assert cell_plan(BLOCK, 0.93) == (0, 1)
+    for blocks in (100, 1000, 100_000):
+        assert cell_plan(blocks * BLOCK, 0.93)[1] < 5 * blocks ** 0.4
+
+
+def test_links_through_cells_match_all_pairs(spark):
+    random = np.random.default_rng(5)
+    centres = random.standard_normal((1000, 32))
+    # Four noisy copies of each centre lie around the wanted similarity.
+    vectors = np.repeat(centres, 4, axis=0) + 0.25 * random.standard_normal((4000, 32))
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    close = unit @ unit.T >= 0.93
+    expected = close.sum(axis=1) - 1
+    table = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(vectors)],
+                                  "vec_id long, embedding array<double>, label int")
+    assert cell_plan(4000, 0.93, 50)[1] > 1
+    rows = near_duplicate_vectors(table, block=50).collect()
+    found = np.array([row.n_links for row in sorted(rows)])
+    assert len(rows) == 4000 and (found <= expected).all()
+    assert found.sum() >= 0.999 * expected.sum() > 1000
