@@ -38,3 +38,17 @@ def test_guardrail_lists_do_not_depend_on_salting(spark, sf001):
     split = catalog.qualified_for_users(profiles, products, pairs_per_salt=50)
     a, b = sorted(tuple(r) for r in whole.collect()), sorted(tuple(r) for r in split.collect())
     assert a == b and len(a) > 0
+
+
+def test_guardrail_lists_are_not_sorted_as_pairs(spark, sf001):
+    """Users and products are shuffled, pairs aren't: nothing follows the step that makes them."""
+    plan = jobs.qualified_for_users(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.splitlines()[0].startswith("FlatMapGroupsInArrow") and "Window" not in plan
+
+
+def test_first_products_of_a_guardrail_list(spark, sf001):
+    """A bounded list is the beginning of the whole one."""
+    from stridecast.plans import catalog
+    profiles, products = jobs.live_user_profile(spark, sf001), jobs.product_catalog(spark, sf001)
+    whole = catalog.qualified_for_users(profiles, products).where("qualified_rank <= 3")
+    assert sorted(map(tuple, whole.collect())) == sorted(map(tuple, catalog.qualified_for_users(profiles, products, k=3).collect()))
