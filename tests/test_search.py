@@ -43,6 +43,28 @@ def test_blocked_search_equals_one_block(spark, sf001):
     assert a == b and len(a) > 0
 
 
+def test_blocks_are_compared_in_tasks_of_their_own(spark, sf001):
+    """Every two blocks are much work and few bytes, so tasks grow in number with the meetings of blocks."""
+    from stridecast.operators import vectors
+    rows = vectors.usable(spark.read.parquet(f"{sf001}/product_vectors.parquet")).select(
+        F.col("productid").alias("_key"), F.col("embedding").alias("_vec"), F.lit("").alias("_grp"))
+    blocks = -(-rows.count() // 50)
+    for grouped in (False, True):
+        assert vectors._grouped_top_k(rows, rows, 5, 50, grouped=grouped).rdd.getNumPartitions() >= blocks ** 2
+
+
+def test_many_equal_vectors(spark):
+    """Of equal vectors, those with the smallest ids are the neighbours."""
+    vecs = spark.range(3000).select(F.format_string("p%04d", "id").alias("productid"),
+                                    F.array_repeat(F.when(F.col("id") % 3 == 0, 1.0).otherwise(2.0), 64).alias("embedding"))
+    got = search.nearest_by_vector(vecs.withColumn("embedding", F.when(F.col("productid") < "p2000", F.col("embedding"))
+                                                   .otherwise(F.transform("embedding", lambda x, i: x * (i + 1))))).collect()
+    found = {}
+    for r in sorted(got, key=lambda r: (r.productid, r.neighbor_rank)):
+        found.setdefault(r.productid, []).append(r.similarity)
+    assert len(found) == 3000 and all(one == [1.0] * 5 for one in found.values())
+
+
 def test_approximate_recall(spark, sf001):
     """Clustered search over many small clusters keeps recall of the exact top 5 above 0.9."""
     vecs = spark.read.parquet(f"{sf001}/product_vectors.parquet")
