@@ -32,7 +32,7 @@ def test_odd_rows(spark, odd, name, reference):
     assert_same(getattr(jobs, name)(spark, odd), odd, reference)
 
 
-@pytest.mark.parametrize("windows", [user_profile.user_intent_totals, user_profile.user_pageviews, user_profile.top_user_category])
+@pytest.mark.parametrize("windows", [user_profile.user_intent_totals, user_profile.user_pageviews, user_profile.top_user_category, user_profile.user_category_interest])
 def test_more_clicks_make_more_tasks(spark, sf0001, monkeypatch, windows):
     """Windows are counted in a task's memory, so tasks grow in number; the windows stay the same."""
     clicks = spark.read.parquet(f"{sf0001}/clickstream.parquet")
