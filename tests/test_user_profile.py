@@ -3,7 +3,7 @@
 import pytest
 
 from stridecast import jobs
-from stridecast.operators import hop
+from stridecast.operators import hop, ranking
 from stridecast.plans import user_profile
 from stridecast.plans import user_profile_sql as sql
 from tests.oracle import assert_same
@@ -32,12 +32,14 @@ def test_odd_rows(spark, odd, name, reference):
     assert_same(getattr(jobs, name)(spark, odd), odd, reference)
 
 
-@pytest.mark.parametrize("windows", [user_profile.user_intent_totals, user_profile.user_pageviews, user_profile.top_user_category, user_profile.user_category_interest])
+@pytest.mark.parametrize("windows", [user_profile.user_intent_totals, user_profile.user_pageviews, user_profile.user_category_interest,
+                                     user_profile.top_user_category, user_profile.timely_windows])
 def test_more_clicks_make_more_tasks(spark, sf0001, monkeypatch, windows):
     """Windows are counted in a task's memory, so tasks grow in number; the windows stay the same."""
     clicks = spark.read.parquet(f"{sf0001}/clickstream.parquet")
     few = windows(clicks)
     monkeypatch.setattr(hop, "CLICKS_PER_TASK", clicks.count() // 30)
+    monkeypatch.setattr(ranking, "SORTED_ROWS", clicks.count() // 30)
     many = windows(clicks)
     assert many.rdd.getNumPartitions() >= 30
     assert sorted(map(tuple, few.collect())) == sorted(map(tuple, many.collect()))
