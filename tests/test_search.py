@@ -53,6 +53,16 @@ def test_blocks_are_compared_in_tasks_of_their_own(spark, sf001):
         assert vectors._grouped_top_k(rows, rows, 5, 50, grouped=grouped).rdd.getNumPartitions() >= blocks ** 2
 
 
+def test_small_blocks_find_the_same_neighbours_in_a_category(spark, sf001):
+    """Categories are cut into blocks that many tasks compare."""
+    from stridecast.operators import vectors
+    rows = vectors.usable(spark.read.parquet(f"{sf001}/product_vectors.parquet")).withColumn("group", F.length("productid") + F.ascii("productid") % 3)
+    found = [vectors.top_k_cosine(rows, rows, 5, query_key="productid", cand_key="productid", query_vec="embedding",
+                                  cand_vec="embedding", group="group", exclude_self=True, block_rows=size) for size in (10_000, 20)]
+    one, many = (sorted((r.productid, r.rank, r.neighbor) for r in df.collect()) for df in found)
+    assert one == many and len(one) > 0
+
+
 def test_many_equal_vectors(spark):
     """Of equal vectors, those with the smallest ids are the neighbours."""
     vecs = spark.range(3000).select(F.format_string("p%04d", "id").alias("productid"),
