@@ -72,3 +72,20 @@ def test_overlap_is_what_both_lists_share(spark, sf0001):
     qualified = {(r.userid, r.productid) for r in jobs.qualified_for_users(spark, sf0001).collect()}
     known = {r.userid for r in jobs.live_user_profile(spark, sf0001).where("price_sensitivity <> 'unknown'").collect()}
     assert overlap == {pair for pair in similar & qualified if pair[0] in known} and overlap
+
+
+def test_texts_are_encoded_some_at_a_time():
+    """Vectors of all words of a large batch would take 250 MB; only those of some texts are held at once."""
+    import tracemalloc
+
+    import numpy as np
+    import pyarrow as pa
+    from stridecast.plans.text_vectors import _encode_words
+    lists = pa.array([["red", "shoe", "unknown"] * 50] * 10_000 + [[]])
+    encode = _encode_words({"red": 0, "shoe": 1}, np.eye(2, 64, dtype=np.float32))
+    tracemalloc.start()
+    got = encode(lists)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 60e6 and len(got) == 10_001
+    assert np.allclose(got[9_999].as_py()[:2], 0.5 ** 0.5) and not any(got[10_000].as_py())
