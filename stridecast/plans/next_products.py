@@ -9,6 +9,8 @@ products. This finds the same picks as scoring every product for every user.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +21,8 @@ DAY_MS = 86_400_000
 # Weight of a category that the user has not looked at.
 CURIOSITY = 0.1
 EVERYTHING = "all products"
+# Products that users have seen, whose neighbours in the lists one task sorts.
+SEEN_PER_TASK = 200_000
 
 
 def next_product_picks(clicks: DataFrame, cutoff: int | None = None, picks: int = 10) -> DataFrame:
@@ -32,6 +36,8 @@ def next_product_picks(clicks: DataFrame, cutoff: int | None = None, picks: int
         cutoff = (clicks.agg(F.max("ts")).first()[0] or 0) - DAY_MS
     past = clicks.where(F.col("userid").isNotNull() & F.col("productid").isNotNull() & (F.col("ts") < cutoff))
     seen = materialize(past.select("userid", "productid").distinct())
+    # Tasks grow in number with what was seen, so that none sorts more.
+    tasks = max(clicks.sparkSession.sparkContext.defaultParallelism, math.ceil(seen.count() / SEEN_PER_TASK))
     usual = past.groupBy("productid", F.coalesce("category", F.lit("")).alias("category")).count()
     usual = usual.groupBy("productid").agg(F.max(F.struct("count", "category"))["category"].alias("category"))
     products = seen.groupBy("productid").agg(F.count(F.lit(1)).alias("viewers")).join(usual, "productid")
@@ -49,7 +55,7 @@ def next_product_picks(clicks: DataFrame, cutoff: int | None = None, picks: int
 
     known = materialize(seen.join(places.select("productid", "list", "rank", "size"), "productid"))
     ends = known.groupBy("userid", "list").agg((F.first("size") + 1).alias("rank"))
-    taken = known.select("userid", "list", "rank").unionByName(ends)
+    taken = known.select("userid", "list", "rank").unionByName(ends).repartition(tasks, "userid")
     by_rank = Window.partitionBy("userid", "list").orderBy("rank")
     before = F.coalesce(F.lag("rank").over(by_rank), F.lit(0))
     gaps = (taken.select("userid", "list", "rank", before.alias("before"), F.row_number().over(by_rank).alias("nth"))
@@ -57,13 +63,15 @@ def next_product_picks(clicks: DataFrame, cutoff: int | None = None, picks: int
             .withColumn("until", F.least(F.col("rank") - 1, F.col("before") + F.col("left")))
             .where("until > before"))
     unseen = gaps.select("userid", "list", F.explode(F.sequence(F.col("before") + 1, F.col("until"))).alias("rank"))
-    candidates = (unseen.join(places, ["list", "rank"]).select("userid", "productid", "category", "viewers").distinct())
+    candidates = (unseen.join(places, ["list", "rank"]).select("userid", "productid", "category", "viewers")
+                  .repartition(tasks, "userid", "category").distinct())
 
     interest = known.where(F.col("list.kind") == "category").groupBy("userid", F.col("list.name").alias("category")).count()
     totals = seen.groupBy("userid").agg(F.count(F.lit(1)).alias("total"))
     shares = interest.join(totals, "userid").select("userid", "category", (F.col("count") / F.col("total")).alias("share"))
+    shares = shares.repartition(tasks, "userid", "category")
     score = F.col("viewers") * (F.coalesce("share", F.lit(0.0)) + CURIOSITY)
-    scored = candidates.join(shares, ["userid", "category"], "left").withColumn("score", score)
+    scored = candidates.join(shares, ["userid", "category"], "left").withColumn("score", score).repartition(tasks, "userid")
     best = Window.partitionBy("userid").orderBy(F.col("score").desc(), "productid")
     return (scored.withColumn("pick_rank", F.row_number().over(best)).where(F.col("pick_rank") <= picks)
             .select("userid", "pick_rank", "productid", "score"))

@@ -56,3 +56,13 @@ def test_picks_are_the_best_of_all_products(spark, request, folder):
         usual = {user: [p for p in popular if p not in seen[user]][:len(p10)] for user, p10 in picked.items()}
         hits, plain = (sum((u, p) in later for u, ps in lists.items() for p in ps) for lists in (picked, usual))
         assert hits > 1.2 * plain
+
+
+def test_picks_do_not_depend_on_the_number_of_tasks(spark, sf0001, monkeypatch):
+    """What users have seen is dealt out among more tasks the more it is."""
+    from stridecast.plans import next_products
+    clicks = spark.read.parquet(f"{sf0001}/clickstream.parquet")
+    few = sorted(map(tuple, next_products.next_product_picks(clicks).collect()))
+    monkeypatch.setattr(next_products, "SEEN_PER_TASK", 100)
+    picks = next_products.next_product_picks(clicks)
+    assert picks.rdd.getNumPartitions() > 8 and sorted(map(tuple, picks.collect())) == few
