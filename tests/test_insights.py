@@ -63,6 +63,6 @@ def test_picks_do_not_depend_on_the_number_of_tasks(spark, sf0001, monkeypatch):
     from stridecast.plans import next_products
     clicks = spark.read.parquet(f"{sf0001}/clickstream.parquet")
     few = sorted(map(tuple, next_products.next_product_picks(clicks).collect()))
-    monkeypatch.setattr(next_products, "SEEN_PER_TASK", 100)
+    monkeypatch.setattr(next_products, "SEEN_PER_TASK", 20)
     picks = next_products.next_product_picks(clicks)
     assert picks.rdd.getNumPartitions() > 8 and sorted(map(tuple, picks.collect())) == few
