@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from stridecast.llm import chunk_dedup, passage_dedup, simhash
-from stridecast.llm.bpe import Codec
+from stridecast.llm.bpe import Codec, WordTable, encode_texts
 from stridecast.llm.chunk_dedup import exact_duplicates
 from stridecast.llm.components import connected_components
 from stridecast.llm.language_id import train_language_model
@@ -145,6 +145,27 @@ def test_tokens_match_the_tokenizer(spark, docs):
         assert row.ids == ids and row.decoded == tokenizer.decode(ids, skip_special_tokens=False)
 
 
+def test_words_are_encoded_many_at_a_time():
+    """A call per word costs more than the word's own encoding; words with the separating character stay whole."""
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    calls = []
+
+    class Counted:
+        def encode(self, *args, **options):
+            return tokenizer.encode(*args, **options)
+
+        def encode_batch_fast(self, texts, **options):
+            calls.extend(texts)
+            return tokenizer.encode_batch_fast(texts, **options)
+    # Made-up words, some with control characters, marks that combine, or special tokens.
+    plain = [f"w{i}'s-Größe{i}" for i in range(5000)] + ["\u0301e", "a<|endoftext|>b", "…", "\u200b"]
+    for words, most in ((plain, 100), (["a\x01b", "\x01", "c"], 10)):
+        calls.clear()
+        got = encode_texts(WordTable(Counted()), [" ".join(words), "", words[0]]).to_pylist()
+        assert got == [tokenizer.encode(text, add_special_tokens=False).ids for text in (" ".join(words), "", words[0])]
+        assert len(calls) <= most
+
+
 def test_mix_meets_its_targets(spark, docs):
     rows = [(i, prose(int(n)), s) for i, (n, s) in enumerate(zip(RNG.integers(1, 60, 600), RNG.choice(["a", "b", "c"], 600)))]
     table = spark.createDataFrame(rows + [(900, "x y", None), (901, None, "a")], "doc_id long, text string, source string")
