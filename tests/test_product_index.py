@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from stridecast import search_jobs
-from stridecast.plans import search
+from stridecast.operators import vectors
+from stridecast.plans import product_index, search
 from stridecast.plans.product_index import read_index, search_index, write_index
 from stridecast.plans.text_vectors import read_text_vectors, train_text_vectors
 
@@ -74,6 +75,22 @@ def test_overlap_is_what_both_lists_share(spark, sf0001):
     assert overlap == {pair for pair in similar & qualified if pair[0] in known} and overlap
 
 
+def test_few_products_are_compared_at_once(index, queries, tmp_path, monkeypatch):
+    """Neither building nor searching an index holds more products in a task the more there are."""
+    stored, products = index
+    sizes, compare = [], vectors._grouped_top_k
+
+    def noted(queries, candidates, k, block_rows, *rest, **further):
+        sizes.append(block_rows)
+        return compare(queries, candidates, k, block_rows, *rest, **further)
+    monkeypatch.setattr(vectors, "_grouped_top_k", noted)
+    whole = search_index(stored, queries).toPandas().sort_values(["query_id", "rank"], ignore_index=True)
+    monkeypatch.setattr(product_index, "PRODUCTS_AT_ONCE", 5)
+    parts = search_index(stored, queries).toPandas().sort_values(["query_id", "rank"], ignore_index=True)
+    write_index(products, stored.encoder, str(tmp_path / "other"), cluster_rows=12)
+    assert sizes[0] <= 10_000 and sizes[1:] == [5, 5] and whole.equals(parts)
+
+
 def test_texts_are_encoded_some_at_a_time():
     """Vectors of all words of a large batch would take 250 MB; only those of some texts are held at once."""
     import tracemalloc
