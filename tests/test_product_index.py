@@ -91,6 +91,16 @@ def test_few_products_are_compared_at_once(index, queries, tmp_path, monkeypatch
     assert sizes[0] <= 10_000 and sizes[1:] == [5, 5] and whole.equals(parts)
 
 
+@pytest.mark.parametrize("job", [search_jobs.recommendation_text])
+def test_picks_compare_few_products_at_once(spark, sf0001, tmp_path, monkeypatch, job):
+    """A task that looks for users' picks holds no more products the more there are."""
+    tables, sizes, compare = tmp_path / "tables", [], vectors._grouped_top_k
+    tables.symlink_to(sf0001)
+    monkeypatch.setattr(vectors, "_grouped_top_k", lambda *given, **further: sizes.append(given[3]) or compare(*given, **further))
+    assert not job(spark, str(tables)).isEmpty()
+    assert sizes and max(sizes) <= 10_000
+
+
 def test_texts_are_encoded_some_at_a_time():
     """Vectors of all words of a large batch would take 250 MB; only those of some texts are held at once."""
     import tracemalloc
