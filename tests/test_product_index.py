@@ -91,7 +91,7 @@ def test_few_products_are_compared_at_once(index, queries, tmp_path, monkeypatch
     assert sizes[0] <= 10_000 and sizes[1:] == [5, 5] and whole.equals(parts)
 
 
-@pytest.mark.parametrize("job", [search_jobs.recommendation_text])
+@pytest.mark.parametrize("job", [search_jobs.recommendation_text, search_jobs.publish_recommendations])
 def test_picks_compare_few_products_at_once(spark, sf0001, tmp_path, monkeypatch, job):
     """A task that looks for users' picks holds no more products the more there are."""
     tables, sizes, compare = tmp_path / "tables", [], vectors._grouped_top_k
